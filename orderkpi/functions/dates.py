@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orderkpi.functions.text import missing_to_null
 
 ISO_DATE = "yyyy-MM-dd"
+ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
 
 
 def parse_iso_date(c: Column | str, what: str = "date") -> Column:
@@ -17,7 +18,7 @@ def parse_iso_date(c: Column | str, what: str = "date") -> Column:
     non-null value raises an error explicitly.
     """
     text = missing_to_null(F.col(c) if isinstance(c, str) else c)
-    parsed = F.try_to_date(text, ISO_DATE)
+    parsed = F.when(text.rlike(ISO_DATE_PATTERN), text.try_cast("date"))
     return F.when(text.isNotNull() & parsed.isNull(),
                   F.raise_error(F.concat(F.lit(f"malformed {what}: "), text)).cast("date")).otherwise(parsed)
 

@@ -14,10 +14,16 @@ PLACEHOLDER_EMAIL = "unknown@client.com"
 # A signed or unsigned decimal number, optionally with an exponent.
 DECIMAL_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
+# The same, allowing Unicode whitespace around it; group 1 is the number.
+TRIMMED_DECIMAL_PATTERN = r"(?U)^\s*([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)\s*$"
+
 # Unicode whitespace at either end of a string ((?U) makes \s Unicode-aware,
 # so tabs and no-break spaces are stripped too).
 EDGE_SPACE_PATTERN = r"(?U)^\s+|\s+$"
 
+# Inserted after each non-letter so that initcap starts a new word there.
+_RUN_MARK = "\u0000 "
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -35,24 +41,30 @@ def strip_unicode(c: Column | str) -> Column:
 
 
 def parse_decimal(c: Column | str) -> Column:
-    """Parse text as a double when, trimmed, it is a plain decimal number.
+    """Parse text as a double when, trimmed of Unicode whitespace, it is a
+    plain decimal number, optionally signed and with an exponent.
 
-    Anything else (``abc``, ``1d``, ``12 units``, ``inf``, ``$19.99``, ``5%``)
-    is missing. A plain cast would accept ``NaN``, ``Infinity`` and a
-    trailing ``d``, so the text is checked against a pattern first.
+    Anything else (``abc``, ``1d``, ``12 units``, ``inf``, ``NaN``,
+    ``$19.99``, ``5%``, a missing-value token) is missing. A plain cast would
+    accept ``NaN``, ``Infinity`` and a trailing ``d``, so one anchored
+    pattern both checks the text and extracts the number.
     """
-    t = strip_unicode(missing_to_null(c))
-    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
+    number = F.regexp_extract(_col(c), TRIMMED_DECIMAL_PATTERN, 1)
+    return F.when(number != F.lit(""), number.try_cast("double"))
 
 
 def normalize_status(c: Column | str) -> Column:
     """Strip Unicode whitespace, then capitalise the first letter of each
     run of letters and lower-case the rest: ``"\\t in-TRANSIT "`` becomes
-    ``"In-Transit"``. ``initcap`` alone only splits on spaces."""
+    ``"In-Transit"``.
+
+    ``initcap`` only starts a word after a space, so a marker (NUL and a
+    space) is put after every non-letter first and removed afterwards. All
+    three steps are built-in expressions that stay in generated code.
+    """
     stripped = strip_unicode(missing_to_null(c))
-    runs = F.regexp_extract_all(stripped, F.lit(r"(\p{L}+|\P{L}+)"), 1)
-    titled = F.transform(runs, lambda r: F.concat(F.upper(F.substring(r, 1, 1)), F.lower(F.substring(r, 2, 1 << 30))))
-    return F.when(stripped.isNull(), F.lit(None).cast("string")).otherwise(F.array_join(titled, ""))
+    marked = F.regexp_replace(stripped, r"([^\p{L}])", "$1" + _RUN_MARK)
+    return F.replace(F.initcap(marked), F.lit(_RUN_MARK), F.lit(""))
 
 
 def buyer_key(c: Column | str) -> Column:

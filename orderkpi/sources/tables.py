@@ -12,9 +12,23 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table read as fewer splits than the cluster has task slots.
+
+    A landed file with a single row group is read by one task, and all the
+    per-row parsing after it would run on one core. Such an input is dealt
+    round-robin to every slot. Large inputs already arrive in many splits and
+    pass through untouched, so this adds no shuffle at scale.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(table_path(data_dir, name))
+    return spread(spark.read.parquet(table_path(data_dir, name)))
 
 
 def try_read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
