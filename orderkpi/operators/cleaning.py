@@ -140,11 +140,17 @@ def clean_inventory(raw: DataFrame) -> DataFrame:
     )
 
 
+def current_from_clean(cleaned: DataFrame) -> DataFrame:
+    """One current row per product from cleaned snapshot rows: the newest
+    row wins (snapshot_date, then source_file, then line_no). Folding
+    snapshots in any order gives the same table, because the winner is a
+    maximum."""
+    return keep_latest(cleaned, "product_id", SNAPSHOT_ORDER).select(*CURRENT_INVENTORY_COLUMNS)
+
+
 def inventory_current(raw: DataFrame) -> DataFrame:
-    """One current row per product: the newest snapshot row wins
-    (snapshot_date, then source_file, then line_no). Folding snapshots in any
-    order gives the same table, because the winner is a maximum."""
-    return keep_latest(clean_inventory(raw), "product_id", SNAPSHOT_ORDER).select(*CURRENT_INVENTORY_COLUMNS)
+    """One current row per product from raw snapshot rows."""
+    return current_from_clean(clean_inventory(raw))
 
 
 # DuckDB statements that compute the same tables from views named
