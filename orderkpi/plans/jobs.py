@@ -164,37 +164,37 @@ def write_and_read(df: DataFrame, path: str) -> DataFrame:
 # ------------------------------------------------------------------ runners
 
 def etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    return etl(spark, data_dir, output_root(spark, "etl_run"))
+    return etl(spark, data_dir, output_root(spark, "etl_run", data_dir))
 
 
 def report_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = output_root(spark, "report_run")
+    root = output_root(spark, "report_run", data_dir)
     etl(spark, data_dir, os.path.join(root, "load"))
     return run_reports(spark, os.path.join(root, "reports"))
 
 
 def publish_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     orders_raw, inventory_raw = read_declared(spark, data_dir)
-    orders, inventory = publish_cleaned(orders_raw, inventory_raw, os.path.join(output_root(spark, "publish_tables"), "tables"))
+    orders, inventory = publish_cleaned(orders_raw, inventory_raw, os.path.join(output_root(spark, "publish_tables", data_dir), "tables"))
     return (orders.agg(F.lit(ORDERS_TABLE).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
             .unionByName(inventory.agg(F.lit(INVENTORY_TABLE).alias("table_name"), F.count(F.lit(1)).alias("row_count"))))
 
 
 def report_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    path = os.path.join(output_root(spark, "report_csv_export"), "sql_monthly_revenue.csv")
+    path = os.path.join(output_root(spark, "report_csv_export", data_dir), "sql_monthly_revenue.csv")
     return export_report_csv(monthly_revenue_report(cleaned_orders(spark, data_dir)), path, MONTHLY_REPORT_SCHEMA)
 
 
 def orders_partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame:
-    return write_by_month(cleaned_orders(spark, data_dir), os.path.join(output_root(spark, "orders_partitioned_write"), "orders"))
+    return write_by_month(cleaned_orders(spark, data_dir), os.path.join(output_root(spark, "orders_partitioned_write", data_dir), "orders"))
 
 
 def orders_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     from orderkpi.plans.inputs import orders_raw
-    root = output_root(spark, "orders_quarantine")
+    root = output_root(spark, "orders_quarantine", data_dir)
     return write_and_read(quarantined_rows(orders_raw(spark, data_dir)), os.path.join(root, "orders_quarantine"))
 
 
 def masked_orders_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = output_root(spark, "masked_orders_export")
+    root = output_root(spark, "masked_orders_export", data_dir)
     return write_and_read(masked_export(cleaned_orders(spark, data_dir)), os.path.join(root, "orders_masked"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +12,15 @@ from pyspark.sql import functions as F
 WRITE_SALT = 8
 
 
-def output_root(spark: SparkSession, job: str) -> str:
+def output_root(spark: SparkSession, job: str, data_dir: str | None = None) -> str:
     """Default output folder of a job: under the session's warehouse folder,
-    which a cluster points at shared storage."""
-    return os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "orderkpi", job)
+    which a cluster points at shared storage, and separate per input folder
+    so that restartable jobs never mix the ledgers of two inputs."""
+    root = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "orderkpi", job)
+    if data_dir is None:
+        return root
+    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    return os.path.join(root, tag)
 
 
 def publish_table(df: DataFrame, name: str, path: str) -> DataFrame:
