@@ -1,8 +1,10 @@
 """Structured Streaming versions of the order and stock jobs.
 
 Landed files are read as a file stream. Cleaning is the same built-in
-expressions as the batch jobs; keeping the first copy of each order across
-the whole stream uses per-key state in Spark's state store (checkpointed, so
-a restarted query resumes without loss or repeats); daily windows use a
-watermark so that closed days drop out of the state.
+expressions as the batch jobs. Keeping the first copy of each order across
+the whole stream is a foreachBatch sink that publishes each micro-batch's
+new order ids into a folder of its own (a replayed batch rewrites only its
+own folder), so with the query's checkpoint a restart neither loses nor
+repeats rows. Daily windows use a watermark so that closed days drop out of
+the state store; stock alerts keep one flag per product in the state store.
 """

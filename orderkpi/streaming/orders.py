@@ -9,16 +9,14 @@ available, and returns the output read back.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
-
-import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from orderkpi.functions.rounding import half_up, sum_cents
 from orderkpi.functions.text import normalize_status
 from orderkpi.operators.cleaning import INPUT_ORDER, derive_order_columns, typed_orders
+from orderkpi.operators.dedupe import keep_first
 from orderkpi.sources.schemas import ORDERS_RAW_SCHEMA
 
 STREAM_CLEAN_COLUMNS = ("order_id", "product_id", "supplier", "warehouse", "quantity", "revenue",
@@ -26,8 +24,6 @@ STREAM_CLEAN_COLUMNS = ("order_id", "product_id", "supplier", "warehouse", "quan
 ALERT_DAYS = 7
 FILES_PER_TRIGGER = 20
 
-_SEEN_SCHEMA = "seen boolean"
-
 
 def read_order_files(spark: SparkSession, landing_dir: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Landed order files (Parquet, raw schema) as a stream, oldest first."""
@@ -35,105 +31,125 @@ def read_order_files(spark: SparkSession, landing_dir: str, files_per_trigger: i
             .parquet(landing_dir))
 
 
-def _first_unseen(columns: tuple[str, ...]):
-    """Per key: if the key has never emitted a row, emit its first row in
-    input order from this micro-batch and remember the key."""
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            for _ in batches:
-                pass
-            return
-        rows = pd.concat(list(batches), ignore_index=True)
-        if rows.empty:
-            return
-        first = rows.sort_values(list(INPUT_ORDER), kind="mergesort").head(1)
-        state.update((True,))
-        yield first[list(columns)]
-    return step
-
-
-def _keep_first_per_order(rows: DataFrame, columns: tuple[str, ...]) -> DataFrame:
-    selected = rows.select(*dict.fromkeys(list(columns) + list(INPUT_ORDER)))
-    schema = selected.select(*columns).schema
-    return (selected.groupBy("order_id")
-            .applyInPandasWithState(_first_unseen(columns), schema, _SEEN_SCHEMA, "append",
-                                    GroupStateTimeout.NoTimeout))
-
-
-def cleaned_order_stream(raw: DataFrame) -> DataFrame:
-    """The first complete copy of each order id across the whole stream,
-    cleaned (no outlier flag, which needs all data)."""
+def clean_candidates(raw: DataFrame) -> DataFrame:
+    """Complete copies, cleaned (no outlier flag, which needs all data)."""
     complete = typed_orders(raw).filter(F.col("quantity").isNotNull() & F.col("unit_price").isNotNull())
-    return _keep_first_per_order(derive_order_columns(complete), STREAM_CLEAN_COLUMNS)
+    return derive_order_columns(complete).select(*dict.fromkeys(list(STREAM_CLEAN_COLUMNS) + list(INPUT_ORDER)))
 
 
 ALERT_COLUMNS = ("order_id", "delivery_variance", "supplier", "warehouse", "loaded_at")
 
 
-def delivery_alert_stream(raw: DataFrame, min_days: int = ALERT_DAYS) -> DataFrame:
-    """One alert per order id, from its first copy more than ``min_days`` late."""
+def alert_candidates(raw: DataFrame, min_days: int = ALERT_DAYS) -> DataFrame:
+    """Complete copies with an order id delivered more than ``min_days`` late."""
     typed = typed_orders(raw)
     variance = F.col("actual_delivery_days") - F.col("promised_delivery_days")
-    qualifying = (typed.filter(F.col("order_id").isNotNull() & F.col("quantity").isNotNull()
-                               & F.col("unit_price").isNotNull() & (variance > min_days))
-                  .withColumn("delivery_variance", variance))
-    return (_keep_first_per_order(qualifying, ALERT_COLUMNS)
-            .withColumnRenamed("loaded_at", "alert_loaded_at"))
-
-
-def status_window_stream(raw: DataFrame, watermark: str = "1 day") -> DataFrame:
-    """Raw rows per normalised status in daily windows of load time. The
-    watermark lets Spark drop a day's state once later days have landed."""
-    return (raw.withWatermark("loaded_at", watermark)
-            .groupBy(F.window("loaded_at", "1 day"), normalize_status("status").alias("status"))
-            .agg(F.count(F.lit(1)).alias("rows"))
-            .select(F.col("window.start").alias("window_start"), "status", "rows"))
+    return (typed.filter(F.col("order_id").isNotNull() & F.col("quantity").isNotNull()
+                         & F.col("unit_price").isNotNull() & (variance > min_days))
+            .withColumn("delivery_variance", variance)
+            .select(*dict.fromkeys(list(ALERT_COLUMNS) + list(INPUT_ORDER))))
+
+
+class FirstCopySink:
+    """foreachBatch sink keeping the first copy of each order id across the
+    stream.
+
+    For micro-batch N: the batch's first copy per order id (input order,
+    two-phase min_by, so a hot id never lands whole in one task) is
+    anti-joined with the ids already published by batches before N, and
+    the new rows are written to ``<out>/first/batch_id=N``, replacing what a
+    replay of the same batch wrote. Spark records a batch as done only after
+    this returns, so a restart replays at most the unfinished batch and the
+    published table never loses or repeats an id. The optional per-batch
+    monthly totals are computed from the rows just written.
+    """
+
+    def __init__(self, out_dir: str, candidates, columns: tuple[str, ...], monthly: bool = False):
+        self.out_dir = out_dir
+        self.candidates = candidates
+        self.columns = columns
+        self.monthly = monthly
+
+    @property
+    def first_dir(self) -> str:
+        return os.path.join(self.out_dir, "first")
+
+    @property
+    def monthly_dir(self) -> str:
+        return os.path.join(self.out_dir, "monthly")
+
+    def _published_ids(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
+        try:
+            ids = spark.read.parquet(self.first_dir).filter(F.col("batch_id") < batch_id).select("order_id")
+            ids.schema
+            return ids
+        except AnalysisException:
+            return None
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        first = keep_first(self.candidates(batch), "order_id", INPUT_ORDER)
+        published = self._published_ids(spark, batch_id)
+        if published is not None:
+            first = first.join(published, first["order_id"].eqNullSafe(published["order_id"]), "left_anti")
+        target = os.path.join(self.first_dir, f"batch_id={batch_id}")
+        first.select(*self.columns).write.mode("overwrite").parquet(target)
+        if self.monthly:
+            written = spark.read.parquet(target)
+            (monthly_revenue_partial(written).write.mode("overwrite")
+             .parquet(os.path.join(self.monthly_dir, f"batch_id={batch_id}")))
+
+    def table(self, spark: SparkSession) -> DataFrame:
+        return spark.read.parquet(self.first_dir).drop("batch_id")
+
+
+def monthly_revenue_partial(clean: DataFrame) -> DataFrame:
+    return (clean.filter(F.col("order_yearmonth").isNotNull())
+            .groupBy(F.col("order_yearmonth").alias("month"))
+            .agg(F.count("order_id").alias("orders"), sum_cents("revenue").alias("revenue_cents")))
 
 
-def _run(query_df: DataFrame, out_dir: str, checkpoint: str, mode: str = "append"):
-    q = (query_df.writeStream.format("parquet").outputMode(mode).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start(out_dir))
+def _run_sink(raw: DataFrame, sink, checkpoint: str) -> None:
+    q = (raw.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+         .trigger(availableNow=True).start())
     q.awaitTermination()
-    return q
-
-
-def run_clean_orders(spark: SparkSession, landing_dir: str, out_dir: str) -> DataFrame:
-    """Clean landed files into out_dir/orders (restartable via out_dir/_checkpoints)."""
-    raw = read_order_files(spark, landing_dir)
-    _run(cleaned_order_stream(raw), os.path.join(out_dir, "orders"), os.path.join(out_dir, "_checkpoints", "orders"))
-    return spark.read.parquet(os.path.join(out_dir, "orders"))
 
 
-def monthly_revenue_stream(clean: DataFrame) -> DataFrame:
-    return (clean.filter(F.col("order_yearmonth").isNotNull())
-            .groupBy(F.col("order_yearmonth").alias("month"))
-            .agg(F.count("order_id").alias("orders"), sum_cents("revenue").alias("revenue_cents")))
+def run_clean_orders(spark: SparkSession, landing_dir: str, out_dir: str, monthly: bool = False) -> DataFrame:
+    """Clean landed files into ``out_dir`` (restartable via out_dir/_checkpoints)."""
+    sink = FirstCopySink(out_dir, clean_candidates, STREAM_CLEAN_COLUMNS, monthly=monthly)
+    _run_sink(read_order_files(spark, landing_dir), sink, os.path.join(out_dir, "_checkpoints", "clean"))
+    return sink.table(spark)
 
 
 def run_monthly_revenue(spark: SparkSession, landing_dir: str, out_dir: str) -> DataFrame:
-    """Cleaned rows stream into out_dir/orders; a second query reads that
-    table as a stream and keeps monthly totals, rewriting the small monthly
-    table after every micro-batch (complete mode)."""
-    run_clean_orders(spark, landing_dir, out_dir)
-    clean_schema = spark.read.parquet(os.path.join(out_dir, "orders")).schema
-    clean = spark.readStream.schema(clean_schema).parquet(os.path.join(out_dir, "orders"))
-    monthly_path = os.path.join(out_dir, "monthly_revenue")
+    """Monthly orders and revenue of the first copies, kept up to date per
+    micro-batch as partial totals that add up."""
+    run_clean_orders(spark, landing_dir, out_dir, monthly=True)
+    parts = spark.read.parquet(os.path.join(out_dir, "monthly"))
+    return (parts.groupBy("month").agg(F.sum("orders").alias("orders"), F.sum("revenue_cents").alias("c"))
+            .select("month", "orders", half_up(F.col("c") / 100.0, 2).alias("revenue")))
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(monthly_path)
 
-    q = (monthly_revenue_stream(clean).writeStream.outputMode("complete").foreachBatch(publish)
-         .option("checkpointLocation", os.path.join(out_dir, "_checkpoints", "monthly_revenue"))
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-    return (spark.read.parquet(monthly_path)
-            .select("month", "orders", half_up(F.col("revenue_cents") / 100.0, 2).alias("revenue")))
+def run_delivery_alerts(spark: SparkSession, landing_dir: str, out_dir: str) -> DataFrame:
+    """One alert per order id, from its first qualifying copy."""
+    sink = FirstCopySink(out_dir, alert_candidates, ALERT_COLUMNS)
+    _run_sink(read_order_files(spark, landing_dir), sink, os.path.join(out_dir, "_checkpoints", "alerts"))
+    return sink.table(spark).withColumnRenamed("loaded_at", "alert_loaded_at")
 
 
-def run_delivery_alerts(spark: SparkSession, landing_dir: str, out_dir: str) -> DataFrame:
-    raw = read_order_files(spark, landing_dir)
-    _run(delivery_alert_stream(raw), os.path.join(out_dir, "alerts"), os.path.join(out_dir, "_checkpoints", "alerts"))
-    return spark.read.parquet(os.path.join(out_dir, "alerts"))
+def status_window_stream(raw: DataFrame, watermark: str = "1 day") -> DataFrame:
+    """Raw rows per normalised status in daily windows of load time. The
+    watermark lets Spark drop a day's state once later days have landed.
+
+    Load times carry no zone; event time needs an instant, so they are read
+    as instants in the session zone (UTC in the shipped session), which keeps
+    windows on calendar days."""
+    return (raw.withColumn("_event_time", F.col("loaded_at").cast("timestamp"))
+            .withWatermark("_event_time", watermark)
+            .groupBy(F.window("_event_time", "1 day"), normalize_status("status").alias("status"))
+            .agg(F.count(F.lit(1)).alias("rows"))
+            .select(F.col("window.start").cast("timestamp_ntz").alias("window_start"), "status", "rows"))
 
 
 def run_status_windows(spark: SparkSession, landing_dir: str, out_dir: str) -> DataFrame:
