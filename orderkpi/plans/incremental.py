@@ -70,7 +70,8 @@ def append_files(raw: DataFrame, files: Sequence[str], root: str) -> None:
     ``root``, skipping files already recorded; lines loaded twice (same file
     and line) are kept once."""
     spark = raw.sparkSession
-    todo = [f for f in files if f not in completed_files(spark, root)]
+    done = completed_files(spark, root)
+    todo = [f for f in files if f not in done]
     if not todo:
         return
     batch = _batch_key(todo)
@@ -159,9 +160,10 @@ def upsert_incrementally(raw: DataFrame, root: str, batches: Iterable[Sequence[s
 # ------------------------------------------------------------------ runners
 
 def orders_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    from orderkpi.plans.inputs import orders_raw
     from orderkpi.sources.sinks import output_root
-    raw = orders_raw(spark, data_dir)
+    from orderkpi.sources.tables import table_path
+    # Each batch reads only its files (the file filter reaches the scan).
+    raw = spark.read.schema(ORDERS_RAW_SCHEMA).parquet(table_path(data_dir, "orders_raw"))
     return land_incrementally(raw, output_root(spark, "orders_incremental_load", data_dir), file_batches(raw))
 
 
