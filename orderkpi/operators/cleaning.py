@@ -80,52 +80,90 @@ def complete_orders(raw: DataFrame) -> DataFrame:
     return typed_orders(raw).filter(F.col("quantity").isNotNull() & F.col("unit_price").isNotNull())
 
 
+# Raw columns each cleaned column is computed from.
+_SOURCES = {
+    "revenue": ("quantity", "unit_price", "discount"),
+    "delivery_variance": ("promised_delivery_days", "actual_delivery_days"),
+    "is_late": ("promised_delivery_days", "actual_delivery_days"),
+    "on_time_flag": ("promised_delivery_days", "actual_delivery_days"),
+    "order_year": ("order_date",),
+    "order_month": ("order_date",),
+    "order_quarter": ("order_date",),
+    "order_month_name": ("order_date",),
+    "order_yearmonth": ("order_date",),
+    "is_quantity_outlier": ("quantity",),
+}
+
+
 def derive_order_columns(df: DataFrame) -> DataFrame:
-    """Revenue, delivery flags, calendar parts, status and e-mail defaults."""
+    """Revenue, delivery flags, calendar parts, status and e-mail defaults;
+    each derived column is added when the columns it needs are present."""
+    have = set(df.columns)
     variance = F.col("actual_delivery_days") - F.col("promised_delivery_days")
     late = F.when(variance > 0, 1).otherwise(0)
-    return df.withColumns({
-        "revenue": half_even(F.col("quantity") * F.col("unit_price") * (F.lit(1.0) - F.col("discount")), 2),
-        "delivery_variance": variance,
-        "is_late": late,
-        "on_time_flag": F.lit(1) - late,
-        "order_year": F.year("order_date"),
-        "order_month": F.month("order_date"),
-        "order_quarter": F.quarter("order_date"),
-        "order_month_name": F.date_format("order_date", "MMM"),
-        "order_yearmonth": year_month("order_date"),
-        "status": normalize_status("status"),
-        "contact_email": F.coalesce(F.col("contact_email"), F.lit(PLACEHOLDER_EMAIL)),
-    })
+    derived = {
+        "revenue": lambda: half_even(F.col("quantity") * F.col("unit_price") * (F.lit(1.0) - F.col("discount")), 2),
+        "delivery_variance": lambda: variance,
+        "is_late": lambda: late,
+        "on_time_flag": lambda: F.lit(1) - late,
+        "order_year": lambda: F.year("order_date"),
+        "order_month": lambda: F.month("order_date"),
+        "order_quarter": lambda: F.quarter("order_date"),
+        "order_month_name": lambda: F.date_format("order_date", "MMM"),
+        "order_yearmonth": lambda: year_month("order_date"),
+    }
+    cols = {name: build() for name, build in derived.items() if set(_SOURCES[name]) <= have}
+    if "status" in have:
+        cols["status"] = normalize_status("status")
+    if "contact_email" in have:
+        cols["contact_email"] = F.coalesce(F.col("contact_email"), F.lit(PLACEHOLDER_EMAIL))
+    return df.withColumns(cols)
 
 
 def flag_quantity_outliers(df: DataFrame, deviations: float = OUTLIER_DEVIATIONS) -> DataFrame:
     """is_quantity_outlier = 1 when quantity > mean + k * sample stddev.
 
-    The two statistics are one row, joined to every row by broadcast; a
-    window over the whole table would move every row into one task. With
-    fewer than two rows the deviation is null and nothing is flagged.
+    The threshold is a scalar subquery over the same rows (one value, run
+    once before the main plan); a window over the whole table would move
+    every row into one task. When the flag is not used downstream, column
+    pruning removes the subquery. With fewer than two rows the deviation is
+    null and nothing is flagged.
     """
-    stats = df.agg(F.avg("quantity").alias("_q_mean"), F.stddev_samp("quantity").alias("_q_sd"))
-    threshold = F.col("_q_mean") + F.lit(deviations) * F.col("_q_sd")
-    return (df.crossJoin(F.broadcast(stats))
-              .withColumn("is_quantity_outlier", F.when(F.col("quantity") > threshold, 1).otherwise(0))
-              .drop("_q_mean", "_q_sd"))
+    threshold = df.agg(F.avg("quantity") + F.lit(deviations) * F.stddev_samp("quantity")).scalar()
+    return df.withColumn("is_quantity_outlier", F.when(F.col("quantity") > threshold, 1).otherwise(0))
+
 
+def raw_columns_for(columns) -> list[str]:
+    """Typed raw columns needed to produce the given cleaned columns."""
+    need = {"order_id"}
+    for c in columns:
+        need.update(_SOURCES.get(c, (c,)))
+    typed_order = ("order_id", "product_id", "category", "supplier", "warehouse", "quantity", "unit_price",
+                   "discount", "order_date", "promised_delivery_days", "actual_delivery_days", "status",
+                   "contact_email")
+    return [c for c in typed_order if c in need]
 
-def clean_orders_with_lineage(raw: DataFrame, with_outliers: bool = True) -> DataFrame:
-    """Cleaned orders plus the kept row's source_file, line_no and loaded_at."""
-    kept = keep_first(complete_orders(raw), "order_id", INPUT_ORDER)
-    if with_outliers:
+
+def clean_orders_with_lineage(raw: DataFrame, with_outliers: bool = True, columns=None) -> DataFrame:
+    """Cleaned orders plus the kept row's source_file, line_no and loaded_at.
+
+    ``columns`` narrows the output to the cleaned columns a consumer needs;
+    only the raw columns they derive from are carried through the
+    deduplication, which keeps its sort and shuffle narrow. The result for
+    those columns is the same as for the full table.
+    """
+    full = [c for c in CLEAN_ORDER_COLUMNS if with_outliers or c != "is_quantity_outlier"] + list(INPUT_ORDER)
+    wanted = list(columns) if columns is not None else full
+    carried = raw_columns_for(wanted) + list(INPUT_ORDER)
+    kept = keep_first(complete_orders(raw).select(*carried), "order_id", INPUT_ORDER)
+    if with_outliers and "is_quantity_outlier" in wanted:
         kept = flag_quantity_outliers(kept)
-    out = derive_order_columns(kept)
-    cols = [c for c in CLEAN_ORDER_COLUMNS if with_outliers or c != "is_quantity_outlier"]
-    return out.select(*cols, *INPUT_ORDER)
+    return derive_order_columns(kept).select(*wanted)
 
 
-def clean_orders(raw: DataFrame) -> DataFrame:
-    """The cleaned, deduplicated order table (23 columns)."""
-    return clean_orders_with_lineage(raw).select(*CLEAN_ORDER_COLUMNS)
+def clean_orders(raw: DataFrame, columns=None) -> DataFrame:
+    """The cleaned, deduplicated order table (23 columns, or ``columns``)."""
+    return clean_orders_with_lineage(raw, columns=list(columns) if columns is not None else list(CLEAN_ORDER_COLUMNS))
 
 
 def clean_inventory(raw: DataFrame) -> DataFrame:

@@ -354,59 +354,61 @@ def smoothed_category_revenue(orders: DataFrame, alpha: float = SMOOTHING_ALPHA)
 # ------------------------------------------------------------------ runners
 
 def delivery_variance_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    return variance_histogram(cleaned_orders(spark, data_dir))
+    return variance_histogram(cleaned_orders(spark, data_dir, ('supplier', 'delivery_variance')))
 
 
 def delivery_variance_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return variance_percentiles(cleaned_orders(spark, data_dir))
+    return variance_percentiles(cleaned_orders(spark, data_dir, ('supplier', 'delivery_variance')))
 
 
 def supplier_month_late_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return late_rate_by_supplier_month(cleaned_orders(spark, data_dir))
+    return late_rate_by_supplier_month(cleaned_orders(spark, data_dir, ('supplier', 'order_yearmonth', 'is_late', 'delivery_variance')))
 
 
 def cancellation_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cancellations(cleaned_orders(spark, data_dir))
+    return cancellations(cleaned_orders(spark, data_dir, ('supplier', 'order_year', 'order_quarter', 'status')))
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return abc_classes(cleaned_orders(spark, data_dir))
+    return abc_classes(cleaned_orders(spark, data_dir, ('product_id', 'revenue')))
 
 
 def top_products_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return top_per_group(cleaned_orders(spark, data_dir), "order_yearmonth", "month", with_units=False)
+    return top_per_group(cleaned_orders(spark, data_dir, ('order_yearmonth', 'product_id', 'order_id', 'revenue')), "order_yearmonth", "month", with_units=False)
 
 
 def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    return top_per_group(cleaned_orders(spark, data_dir), "category", "category", with_units=True)
+    return top_per_group(cleaned_orders(spark, data_dir, ('category', 'product_id', 'order_id', 'quantity', 'revenue')), "category", "category", with_units=True)
 
 
 def quantity_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return robust_quantity_scores(cleaned_orders(spark, data_dir))
+    return robust_quantity_scores(cleaned_orders(spark, data_dir, ('order_id', 'product_id', 'quantity')))
 
 
 def unsold_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    return unsold(products(spark, data_dir), cleaned_orders(spark, data_dir), current_inventory(spark, data_dir))
+    return unsold(products(spark, data_dir), cleaned_orders(spark, data_dir, ("product_id",)),
+                  current_inventory(spark, data_dir))
 
 
 def buyer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return buyers(cleaned_orders(spark, data_dir))
+    return buyers(cleaned_orders(spark, data_dir, ('contact_email', 'order_id', 'revenue', 'product_id', 'order_date')))
 
 
 def repeat_buyer_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return repeat_buyers(cleaned_orders(spark, data_dir))
+    return repeat_buyers(cleaned_orders(spark, data_dir, ('contact_email', 'order_yearmonth')))
 
 
 def email_domain_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return email_domains(cleaned_orders(spark, data_dir))
+    return email_domains(cleaned_orders(spark, data_dir, ('contact_email', 'order_id', 'revenue')))
 
 
 def discount_band_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return discount_bands(cleaned_orders(spark, data_dir))
+    return discount_bands(cleaned_orders(spark, data_dir, ('discount', 'order_id', 'quantity', 'revenue')))
 
 
 def product_stock_cover(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stock_cover(current_inventory(spark, data_dir), cleaned_orders(spark, data_dir))
+    return stock_cover(current_inventory(spark, data_dir),
+                       cleaned_orders(spark, data_dir, ("product_id", "order_date", "quantity")))
 
 
 def stale_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -422,36 +424,37 @@ def inventory_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_category_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    return warehouse_category_totals(cleaned_orders(spark, data_dir))
+    return warehouse_category_totals(cleaned_orders(spark, data_dir, ('warehouse', 'category', 'order_id', 'revenue')))
 
 
 def revenue_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    return running_revenue(cleaned_orders(spark, data_dir))
+    return running_revenue(cleaned_orders(spark, data_dir, ('order_yearmonth', 'revenue')))
 
 
 def rolling_3_month_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rolling_three_months(cleaned_orders(spark, data_dir))
+    return rolling_three_months(cleaned_orders(spark, data_dir, ('order_yearmonth', 'revenue')))
 
 
 def yoy_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    return year_over_year(cleaned_orders(spark, data_dir))
+    return year_over_year(cleaned_orders(spark, data_dir, ('order_yearmonth', 'revenue')))
 
 
 def qoq_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quarter_over_quarter(cleaned_orders(spark, data_dir))
+    return quarter_over_quarter(cleaned_orders(spark, data_dir, ('order_year', 'order_quarter', 'revenue')))
 
 
 def daily_order_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    return daily_volume(cleaned_orders(spark, data_dir))
+    return daily_volume(cleaned_orders(spark, data_dir, ('order_date', 'order_id', 'quantity', 'revenue')))
 
 
 def weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return weekdays(cleaned_orders(spark, data_dir))
+    return weekdays(cleaned_orders(spark, data_dir, ('order_date', 'order_id', 'revenue')))
 
 
 def monthly_revenue_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    return revenue_as_of(cleaned_orders_with_lineage(spark, data_dir))
+    return revenue_as_of(cleaned_orders_with_lineage(
+        spark, data_dir, ("order_date", "order_yearmonth", "revenue", "loaded_at")))
 
 
 def revenue_smoothing_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    return smoothed_category_revenue(cleaned_orders(spark, data_dir))
+    return smoothed_category_revenue(cleaned_orders(spark, data_dir, ('category', 'order_yearmonth', 'revenue')))

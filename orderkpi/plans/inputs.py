@@ -20,12 +20,13 @@ def products(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "products")
 
 
-def cleaned_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_orders(orders_raw(spark, data_dir))
+def cleaned_orders(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
+    """Cleaned orders; ``columns`` narrows them to what a report reads."""
+    return clean_orders(orders_raw(spark, data_dir), columns)
 
 
-def cleaned_orders_with_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_orders_with_lineage(orders_raw(spark, data_dir))
+def cleaned_orders_with_lineage(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
+    return clean_orders_with_lineage(orders_raw(spark, data_dir), columns=columns)
 
 
 def cleaned_inventory(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -182,7 +182,8 @@ def publish_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     path = os.path.join(output_root(spark, "report_csv_export", data_dir), "sql_monthly_revenue.csv")
-    return export_report_csv(monthly_revenue_report(cleaned_orders(spark, data_dir)), path, MONTHLY_REPORT_SCHEMA)
+    return export_report_csv(monthly_revenue_report(cleaned_orders(spark, data_dir, ("order_yearmonth", "order_id", "revenue"))),
+                             path, MONTHLY_REPORT_SCHEMA)
 
 
 def orders_partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,4 +198,5 @@ def orders_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def masked_orders_export(spark: SparkSession, data_dir: str) -> DataFrame:
     root = output_root(spark, "masked_orders_export", data_dir)
-    return write_and_read(masked_export(cleaned_orders(spark, data_dir)), os.path.join(root, "orders_masked"))
+    return write_and_read(masked_export(cleaned_orders(spark, data_dir, ("order_id", "order_date", "revenue", "contact_email"))),
+                          os.path.join(root, "orders_masked"))

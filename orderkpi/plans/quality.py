@@ -214,11 +214,11 @@ def orphan_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalogue_price_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
-    return price_mismatches(cleaned_orders(spark, data_dir), products(spark, data_dir))
+    return price_mismatches(cleaned_orders(spark, data_dir, ('order_id', 'product_id', 'unit_price')), products(spark, data_dir))
 
 
 def category_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
-    return category_mismatches(cleaned_orders(spark, data_dir), products(spark, data_dir))
+    return category_mismatches(cleaned_orders(spark, data_dir, ('product_id', 'category')), products(spark, data_dir))
 
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
