@@ -14,12 +14,16 @@ PLACEHOLDER_EMAIL = "unknown@client.com"
 # A signed or unsigned decimal number, optionally with an exponent.
 DECIMAL_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
-# The same, allowing Unicode whitespace around it; group 1 is the number.
-TRIMMED_DECIMAL_PATTERN = r"(?U)^\s*([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)\s*$"
+# Unicode whitespace: ASCII whitespace, the separator categories (spaces
+# such as the no-break space, line and paragraph separators) and U+0085.
+# An explicit class is much faster than Java's (?U) flag.
+_SPACE = r"[\s\p{Z}\x{85}]"
 
-# Unicode whitespace at either end of a string ((?U) makes \s Unicode-aware,
-# so tabs and no-break spaces are stripped too).
-EDGE_SPACE_PATTERN = r"(?U)^\s+|\s+$"
+# The same number, allowing Unicode whitespace around it; group 1 is the number.
+TRIMMED_DECIMAL_PATTERN = rf"^{_SPACE}*([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?){_SPACE}*$"
+
+# Unicode whitespace at either end of a string.
+EDGE_SPACE_PATTERN = rf"^{_SPACE}+|{_SPACE}+$"
 
 # Inserted after each non-letter so that initcap starts a new word there.
 _RUN_MARK = "\u0000 "

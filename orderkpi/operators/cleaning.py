@@ -195,7 +195,7 @@ def inventory_current(raw: DataFrame) -> DataFrame:
 # orders_raw and inventory_raw; the tests compare the Spark jobs with them.
 
 _TOKENS_SQL = "('', 'NA', 'N/A', 'n/a', 'null', 'NULL', 'NaN', 'nan', 'None')"
-_STRIP_SQL = r"regexp_replace({}, '^[\s\p{{Z}}]+|[\s\p{{Z}}]+$', '', 'g')"
+_STRIP_SQL = r"regexp_replace({}, '^[\s\p{{Z}}\x{{85}}]+|[\s\p{{Z}}\x{{85}}]+$', '', 'g')"
 _NUMBER_SQL = (r"CASE WHEN regexp_full_match({t}, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') "
                r"THEN TRY_CAST({t} AS DOUBLE) END")
 

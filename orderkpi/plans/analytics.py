@@ -13,7 +13,11 @@ from pyspark.sql import functions as F
 
 from orderkpi.functions.rounding import cents, exact_sum, half_up, pct, sum_cents
 from orderkpi.functions.text import buyer_key, email_domain
+from orderkpi.operators.cleaning import with_clean_tables_sql as _with_clean
 from orderkpi.operators.ordering import running_totals
+from orderkpi.plans.sql_text import half_even_sql as _he
+from orderkpi.plans.sql_text import half_up_sql as _hu
+from orderkpi.plans.sql_text import pct_sql as _pct
 from orderkpi.plans.inputs import (
     cleaned_inventory,
     cleaned_orders,
@@ -458,3 +462,209 @@ def monthly_revenue_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_smoothing_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return smoothed_category_revenue(cleaned_orders(spark, data_dir, ('category', 'order_yearmonth', 'revenue')))
+
+
+# ------------------------------------------------------------------------
+# DuckDB statements computing the same reports over the raw views; the
+# tests compare each report with its statement.
+
+
+_C = "CAST(round(revenue * 100) AS BIGINT)"
+_BUYER = r"lower(regexp_replace(contact_email, '^[\s\p{Z}\x{85}]+|[\s\p{Z}\x{85}]+$', '', 'g'))"
+_BUYERS = f", b AS (SELECT *, {_BUYER} AS buyer FROM clean_orders WHERE {_BUYER} <> 'unknown@client.com')\n"
+
+DELIVERY_VARIANCE_HISTOGRAM_SQL = _with_clean(f"""
+, d AS (SELECT supplier, delivery_variance, count(*) AS orders FROM clean_orders
+        WHERE supplier IS NOT NULL AND delivery_variance IS NOT NULL GROUP BY ALL)
+SELECT supplier, delivery_variance, orders,
+       {_hu('orders / sum(orders) OVER (PARTITION BY supplier) * 100', 2)} AS share_pct FROM d
+""")
+
+DELIVERY_VARIANCE_PERCENTILES_SQL = _with_clean("""
+, v AS (SELECT supplier, delivery_variance AS x,
+               row_number() OVER (PARTITION BY supplier ORDER BY delivery_variance) AS r,
+               count(*) OVER (PARTITION BY supplier) AS n
+        FROM clean_orders WHERE supplier IS NOT NULL AND delivery_variance IS NOT NULL)
+SELECT supplier, max(n) AS n, min(CASE WHEN r * 100 >= n * 50 THEN x END) AS p50,
+       min(CASE WHEN r * 100 >= n * 90 THEN x END) AS p90, min(CASE WHEN r * 100 >= n * 99 THEN x END) AS p99
+FROM v GROUP BY supplier
+""")
+
+SUPPLIER_MONTH_LATE_RATE_SQL = _with_clean(f"""
+SELECT supplier, order_yearmonth AS month, count(*) AS orders, count_if(is_late = 1) AS late_orders,
+       {_pct('count_if(is_late = 1)', 'count(*)', 1)} AS late_rate_pct,
+       {_hu('avg(delivery_variance)', 2)} AS avg_delivery_variance
+FROM clean_orders WHERE supplier IS NOT NULL AND order_yearmonth IS NOT NULL GROUP BY ALL
+""")
+
+CANCELLATION_RATES_SQL = _with_clean(f"""
+SELECT supplier, order_year, order_quarter, count(*) AS orders, count_if(status = 'Cancelled') AS cancelled,
+       {_pct("count_if(status = 'Cancelled')", 'count(*)', 1)} AS cancel_rate_pct
+FROM clean_orders WHERE supplier IS NOT NULL AND order_year IS NOT NULL AND order_quarter IS NOT NULL GROUP BY ALL
+""")
+
+TOP_PRODUCTS_PER_MONTH_SQL = _with_clean(f"""
+, p AS (SELECT order_yearmonth AS month, product_id, sum({_C}) AS c, count(order_id) AS orders
+        FROM clean_orders WHERE order_yearmonth IS NOT NULL AND product_id IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY month ORDER BY c DESC, product_id) AS rk FROM p)
+SELECT month, CAST(rk AS INTEGER) AS rank, product_id, {_hu('c / 100.0', 2)} AS revenue, orders FROM r WHERE rk <= 3
+""")
+
+TOP_PRODUCTS_PER_CATEGORY_SQL = _with_clean(f"""
+, p AS (SELECT category, product_id, sum({_C}) AS c, sum(quantity) AS units, count(order_id) AS orders
+        FROM clean_orders WHERE category IS NOT NULL AND product_id IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY category ORDER BY c DESC, product_id) AS rk FROM p)
+SELECT category, CAST(rk AS INTEGER) AS rank, product_id, {_hu('c / 100.0', 2)} AS revenue, units, orders
+FROM r WHERE rk <= 3
+""")
+
+BUYER_SUMMARY_SQL = _with_clean(_BUYERS + f"""
+SELECT buyer, count(DISTINCT order_id) AS orders, {_hu(f'sum({_C}) / 100.0', 2)} AS revenue,
+       count(DISTINCT product_id) AS products, min(order_date) AS first_order_date, max(order_date) AS last_order_date
+FROM b GROUP BY buyer
+""")
+
+REPEAT_BUYER_RATE_SQL = _with_clean(_BUYERS + f"""
+, pairs AS (SELECT DISTINCT buyer, order_yearmonth AS month FROM b WHERE order_yearmonth IS NOT NULL),
+f AS (SELECT *, min(month) OVER (PARTITION BY buyer) AS first_month FROM pairs)
+SELECT month, count(*) AS buyers, CAST(count_if(month > first_month) AS BIGINT) AS repeat_buyers,
+       {_pct('count_if(month > first_month)', 'count(*)', 2)} AS repeat_rate_pct
+FROM f GROUP BY month
+""")
+
+EMAIL_DOMAIN_SUMMARY_SQL = _with_clean(_BUYERS + f"""
+SELECT regexp_extract(buyer, '@([^@]*)$', 1) AS domain, count(DISTINCT buyer) AS buyers,
+       count(DISTINCT order_id) AS orders, {_hu(f'sum({_C}) / 100.0', 2)} AS revenue
+FROM b WHERE contains(buyer, '@') GROUP BY 1
+""")
+
+DISCOUNT_BAND_SUMMARY_SQL = _with_clean(f"""
+SELECT {_he('discount', 4)} AS discount, count(order_id) AS orders, sum(quantity) AS units,
+       sum({_C}) / 100.0 AS revenue, {_hu('avg(quantity)', 2)} AS avg_quantity
+FROM clean_orders GROUP BY 1
+""")
+
+STALE_INVENTORY_SQL = _with_clean("""
+SELECT product_id, snapshot_date, last_restocked,
+       CAST(date_diff('day', last_restocked, snapshot_date) AS INTEGER) AS days_since_restock,
+       stock_on_hand, inventory_value
+FROM inventory_current WHERE last_restocked IS NOT NULL AND date_diff('day', last_restocked, snapshot_date) > 90
+""")
+
+INVENTORY_VALUE_BY_CATEGORY_SQL = _with_clean(f"""
+SELECT category, count(*) AS products, CAST(sum(below_reorder) AS BIGINT) AS below_reorder_products,
+       CAST(sum(stock_on_hand) AS BIGINT) AS stock_units,
+       {_hu('sum(CAST(round(inventory_value * 100) AS BIGINT)) / 100.0', 2)} AS inventory_value
+FROM inventory_current GROUP BY category
+""")
+
+WAREHOUSE_CATEGORY_ROLLUP_SQL = _with_clean(f"""
+SELECT CASE grouping(warehouse, category) WHEN 0 THEN 'detail' WHEN 1 THEN 'warehouse' ELSE 'total' END AS level,
+       warehouse, category, count(order_id) AS orders, {_hu(f'sum({_C}) / 100.0', 2)} AS revenue
+FROM clean_orders GROUP BY ROLLUP (warehouse, category)
+""")
+
+_MONTHLY = f", m AS (SELECT order_yearmonth AS month, sum({_C}) AS c FROM clean_orders WHERE order_yearmonth IS NOT NULL GROUP BY 1)\n"
+
+REVENUE_RUNNING_TOTAL_SQL = _with_clean(_MONTHLY + f"""
+SELECT month, {_hu('c / 100.0', 2)} AS monthly_revenue,
+  {_hu('sum(c) OVER (PARTITION BY left(month, 4) ORDER BY month ROWS UNBOUNDED PRECEDING) / 100.0', 2)} AS ytd_revenue,
+  {_hu('sum(c) OVER (ORDER BY month ROWS UNBOUNDED PRECEDING) / 100.0', 2)} AS cumulative_revenue
+FROM m
+""")
+
+ROLLING_3_MONTH_REVENUE_SQL = _with_clean(_MONTHLY + f"""
+, cal AS (SELECT strftime(d, '%Y-%m') AS month FROM (
+    SELECT unnest(generate_series(min(strptime(month, '%Y-%m')), max(strptime(month, '%Y-%m')), INTERVAL 1 MONTH)) AS d
+    FROM m)),
+f AS (SELECT cal.month, coalesce(m.c, 0) AS c FROM cal LEFT JOIN m USING (month))
+SELECT month, {_hu('c / 100.0', 2)} AS monthly_revenue,
+  {_hu('sum(c) OVER w / 100.0', 2)} AS rolling_3m_revenue,
+  CAST(count(*) OVER w AS INTEGER) AS months_in_window,
+  {_hu('sum(c) OVER w / count(*) OVER w / 100.0', 2)} AS rolling_3m_avg
+FROM f WINDOW w AS (ORDER BY month ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)
+""")
+
+YOY_MONTHLY_GROWTH_SQL = _with_clean(_MONTHLY + f"""
+, r AS (SELECT month, {_hu('c / 100.0', 2)} AS monthly_revenue FROM m),
+p AS (SELECT strftime(strptime(month, '%Y-%m') + INTERVAL 12 MONTH, '%Y-%m') AS month,
+             monthly_revenue AS prev_year_revenue FROM r)
+SELECT month, monthly_revenue, prev_year_revenue,
+  {_hu('(monthly_revenue - prev_year_revenue) / NULLIF(prev_year_revenue, 0) * 100', 2)} AS yoy_growth_pct
+FROM r LEFT JOIN p USING (month)
+""")
+
+QOQ_GROWTH_SQL = _with_clean(f"""
+, q AS (SELECT order_year, order_quarter, {_hu(f'sum({_C}) / 100.0', 2)} AS revenue
+        FROM clean_orders WHERE order_year IS NOT NULL GROUP BY 1, 2)
+SELECT q.order_year, q.order_quarter, q.revenue, p.revenue AS prev_quarter_revenue,
+  {_hu('(q.revenue - p.revenue) / NULLIF(p.revenue, 0) * 100', 2)} AS qoq_growth_pct
+FROM q LEFT JOIN q AS p ON p.order_year * 4 + p.order_quarter + 1 = q.order_year * 4 + q.order_quarter
+""")
+
+DAILY_ORDER_VOLUME_SQL = _with_clean(f"""
+, d AS (SELECT order_date, count(order_id) AS orders, sum(quantity) AS units, sum({_C}) AS c
+        FROM clean_orders WHERE order_date IS NOT NULL GROUP BY 1),
+cal AS (SELECT CAST(unnest(generate_series(min(order_date), max(order_date), INTERVAL 1 DAY)) AS DATE) AS order_date FROM d)
+SELECT cal.order_date, coalesce(d.orders, 0) AS orders, coalesce(d.units, 0.0) AS units,
+       {_hu('coalesce(d.c, 0) / 100.0', 2)} AS revenue
+FROM cal LEFT JOIN d USING (order_date)
+""")
+
+WEEKDAY_PROFILE_SQL = _with_clean(f"""
+, w AS (SELECT CAST(isodow(order_date) AS INTEGER) AS weekday, count(order_id) AS orders, sum({_C}) AS c
+        FROM clean_orders WHERE order_date IS NOT NULL GROUP BY 1)
+SELECT weekday, ['Mon', 'Tue', 'Wed', 'Thu', 'Fri', 'Sat', 'Sun'][weekday] AS weekday_name, orders,
+       c / 100.0 AS revenue, {_pct('c', 'sum(c) OVER ()', 2)} AS revenue_share_pct
+FROM w
+""")
+
+MONTHLY_REVENUE_AS_OF_SQL = _with_clean(f"""
+, l AS (SELECT order_yearmonth AS month, last_day(order_date) AS month_end, CAST(loaded_at AS DATE) AS load_day,
+               {_C} AS c FROM clean_orders_lineage WHERE order_date IS NOT NULL),
+d AS (SELECT * FROM (VALUES (0), (7), (30), (90)) AS t(delay_days)),
+a AS (SELECT month, delay_days, sum(CASE WHEN load_day <= month_end + delay_days THEN c ELSE 0 END) AS as_of,
+             sum(c) AS final FROM l, d GROUP BY 1, 2)
+SELECT month, CAST(delay_days AS INTEGER) AS delay_days, {_hu('as_of / 100.0', 2)} AS revenue_as_of,
+       {_hu('final / 100.0', 2)} AS final_revenue, {_pct('as_of', 'final', 2)} AS pct_of_final
+FROM a
+""")
+
+PRODUCT_ABC_CLASSES_SQL = _with_clean(f"""
+, p AS (SELECT product_id, sum({_C}) AS c FROM clean_orders WHERE product_id IS NOT NULL GROUP BY 1),
+r AS (SELECT *, row_number() OVER w AS rk, sum(c) OVER (w ROWS UNBOUNDED PRECEDING) AS cum, sum(c) OVER () AS total
+      FROM p WINDOW w AS (ORDER BY c DESC, product_id))
+SELECT product_id, {_hu('c / 100.0', 2)} AS revenue, CAST(rk AS INTEGER) AS revenue_rank,
+       {_hu('cum / total', 6)} AS cumulative_share,
+       CASE WHEN (cum - c) / total < 0.8 THEN 'A' WHEN (cum - c) / total < 0.95 THEN 'B' ELSE 'C' END AS abc_class
+FROM r
+""")
+
+UNSOLD_PRODUCTS_SQL = _with_clean("""
+SELECT p.product_id, p.category, p.unit_price, i.stock_on_hand, i.inventory_value
+FROM products p LEFT JOIN inventory_current i USING (product_id)
+WHERE p.product_id NOT IN (SELECT product_id FROM clean_orders WHERE product_id IS NOT NULL)
+""")
+
+PRODUCT_STOCK_COVER_SQL = _with_clean(f"""
+, e AS (SELECT max(order_date) AS end_day FROM clean_orders),
+u AS (SELECT product_id, sum(quantity) AS units FROM clean_orders, e
+      WHERE product_id IS NOT NULL AND order_date > end_day - 90 AND order_date <= end_day GROUP BY 1),
+j AS (SELECT i.product_id, i.stock_on_hand, coalesce(u.units, 0.0) AS units_90d
+      FROM inventory_current i LEFT JOIN u USING (product_id))
+SELECT product_id, stock_on_hand, units_90d, {_hu('units_90d / 90.0', 4)} AS avg_daily_units,
+       CASE WHEN stock_on_hand IS NOT NULL AND {_hu('units_90d / 90.0', 4)} > 0
+            THEN {_hu(f"stock_on_hand / {_hu('units_90d / 90.0', 4)}", 1)} END AS days_of_cover
+FROM j
+""")
+
+INVENTORY_SNAPSHOT_CHANGES_SQL = _with_clean("""
+, s AS (SELECT DISTINCT product_id, snapshot_date, source_file, line_no, stock_on_hand, category, reorder_level,
+               unit_cost, last_restocked FROM clean_inventory),
+w AS (SELECT *, lag(stock_on_hand) OVER o AS prev_stock,
+             lag(year(snapshot_date) * 12 + month(snapshot_date)) OVER o AS prev_idx
+      FROM s WINDOW o AS (PARTITION BY product_id ORDER BY snapshot_date, source_file, line_no))
+SELECT product_id, snapshot_date, stock_on_hand, prev_stock, stock_on_hand - prev_stock AS stock_change,
+       CAST(year(snapshot_date) * 12 + month(snapshot_date) - prev_idx AS INTEGER) AS months_since_prev
+FROM w
+""")

@@ -256,7 +256,7 @@ STATUS_TRANSITIONS_SQL = with_clean_tables_sql(r"""
     CASE WHEN s IS NULL THEN NULL ELSE array_to_string(list_transform(
       regexp_extract_all(s, '(\p{L}+|\P{L}+)', 1), lambda x: upper(x[1]) || lower(x[2:])), '') END AS status
   FROM (SELECT *, regexp_replace(CASE WHEN status IN ('', 'NA', 'N/A', 'n/a', 'null', 'NULL', 'NaN', 'nan', 'None')
-        THEN NULL ELSE status END, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS s FROM orders_raw WHERE order_id IS NOT NULL)
+        THEN NULL ELSE status END, '^[\s\p{Z}\x{85}]+|[\s\p{Z}\x{85}]+$', '', 'g') AS s FROM orders_raw WHERE order_id IS NOT NULL)
 ), ranked AS (
   SELECT order_id, count(*) AS n,
     arg_min_null(status, (loaded_at, source_file, line_no)) AS from_status,
@@ -265,3 +265,69 @@ STATUS_TRANSITIONS_SQL = with_clean_tables_sql(r"""
 )
 SELECT from_status, to_status, count(*) AS orders FROM ranked WHERE n >= 2 GROUP BY ALL
 """)
+
+_TYPED = f"WITH typed AS ({TYPED_ORDERS_SQL})\n"
+
+FILE_INGEST_SUMMARY_SQL = _TYPED + """
+SELECT source_file, min(loaded_at) AS loaded_at, count(*) AS rows, count(DISTINCT line_no) AS distinct_lines,
+       count_if(quantity IS NULL OR unit_price IS NULL) AS incomplete_rows,
+       count_if(order_id IS NULL) AS null_order_ids, min(order_date) AS min_order_date, max(order_date) AS max_order_date
+FROM typed GROUP BY source_file
+"""
+
+LATE_ARRIVALS_SQL = """
+WITH d AS (
+  SELECT CAST(try_strptime(CASE WHEN order_date IN ('', 'NA', 'N/A', 'n/a', 'null', 'NULL', 'NaN', 'nan', 'None')
+                  THEN NULL ELSE order_date END, '%Y-%m-%d') AS DATE) AS od,
+         CAST(loaded_at AS DATE) AS ld
+  FROM orders_raw)
+SELECT strftime(od, '%Y-%m') AS order_month, count(*) AS rows, count_if(date_diff('day', od, ld) > 1) AS late_rows,
+       CAST(max(date_diff('day', od, ld)) AS INTEGER) AS max_lag_days,
+       count_if(ld > CAST(date_trunc('month', od) + INTERVAL 1 MONTH + INTERVAL 4 DAY AS DATE)) AS rows_after_month_close
+FROM d WHERE od IS NOT NULL GROUP BY 1
+"""
+
+ORPHAN_PRODUCTS_SQL = """
+WITH o AS (SELECT product_id, count(*) AS order_rows, min(loaded_at) AS first_seen FROM orders_raw
+           WHERE product_id IS NOT NULL GROUP BY 1),
+i AS (SELECT product_id, count(*) AS snapshot_rows FROM inventory_raw WHERE product_id IS NOT NULL GROUP BY 1),
+u AS (SELECT coalesce(o.product_id, i.product_id) AS product_id, coalesce(order_rows, 0) AS order_rows,
+             coalesce(snapshot_rows, 0) AS snapshot_rows, first_seen FROM o FULL OUTER JOIN i USING (product_id))
+SELECT * FROM u WHERE product_id NOT IN (SELECT product_id FROM products)
+"""
+
+CATALOGUE_PRICE_MISMATCH_SQL = with_clean_tables_sql("""
+, j AS (SELECT c.order_id, c.product_id, c.unit_price, p.unit_price AS list_price,
+               round_even((c.unit_price - p.unit_price) * 100, 0) / 100 + 0.0 AS price_diff
+        FROM clean_orders c JOIN products p USING (product_id) WHERE abs(c.unit_price - p.unit_price) > 0.005)
+SELECT order_id, product_id, unit_price, list_price, price_diff,
+       round_even(price_diff / list_price * 100 * 100, 0) / 100 + 0.0 AS price_diff_pct FROM j
+""")
+
+CATEGORY_MISMATCH_SQL = with_clean_tables_sql("""
+SELECT c.product_id, p.category AS catalogue_category, count(*) AS orders,
+       count_if(c.category IS NULL OR c.category <> p.category) AS mismatched_orders,
+       count_if(c.category IS NULL) AS null_category_orders
+FROM clean_orders c JOIN products p USING (product_id) GROUP BY 1, 2
+HAVING count_if(c.category IS NULL OR c.category <> p.category) > 0
+""")
+
+CLEANING_AUDIT_SQL = with_clean_tables_sql(f"""
+, typed AS ({TYPED_ORDERS_SQL}),
+r AS (SELECT count(*) AS rows_read, count_if(quantity IS NULL OR unit_price IS NULL) AS incomplete_rows FROM typed),
+k AS (SELECT count(*) AS rows_kept, CAST(coalesce(sum(is_quantity_outlier), 0) AS BIGINT) AS quantity_outliers
+      FROM clean_orders),
+b AS (SELECT CAST(coalesce(sum(below_reorder), 0) AS BIGINT) AS products_below_reorder FROM inventory_current)
+SELECT rows_read, incomplete_rows, rows_read - incomplete_rows - rows_kept AS duplicate_rows, rows_kept,
+       quantity_outliers, products_below_reorder FROM r, k, b
+""")
+
+_COLS = ", ".join(ORDER_COLUMNS)
+DUPLICATE_CONFLICTS_SQL = f"""
+WITH g AS (
+  SELECT order_id, count(*) AS copies, count(DISTINCT ({_COLS})) AS distinct_versions,
+         list_filter([{", ".join(f"CASE WHEN count(DISTINCT {c}) + CASE WHEN count({c}) < count(*) THEN 1 ELSE 0 END > 1 THEN '{c}' END" for c in ORDER_COLUMNS)}],
+                     lambda x: x IS NOT NULL) AS differing_columns
+  FROM orders_raw WHERE order_id IS NOT NULL GROUP BY order_id)
+SELECT * FROM g WHERE distinct_versions > 1
+"""
