@@ -89,15 +89,15 @@ def abc_classes(orders: DataFrame) -> DataFrame:
     The running totals are distributed (see operators.ordering)."""
     per_product = (orders.filter(F.col("product_id").isNotNull()).groupBy("product_id")
                    .agg(sum_cents("revenue").alias("rev_cents")))
-    total = per_product.agg(F.sum("rev_cents").alias("total_cents"))
     ranked = running_totals(per_product, [F.desc("rev_cents"), F.asc("product_id")],
                             {"cum_cents": F.col("rev_cents"), "revenue_rank": F.lit(1)})
-    share_before = (F.col("cum_cents") - F.col("rev_cents")) / F.col("total_cents")
+    total = ranked.agg(F.sum("rev_cents")).scalar()
+    share_before = (F.col("cum_cents") - F.col("rev_cents")) / total
     a, b = ABC_LIMITS
-    return (ranked.crossJoin(F.broadcast(total))
+    return (ranked
             .select("product_id", _money(F.col("rev_cents")).alias("revenue"),
                     F.col("revenue_rank").cast("int").alias("revenue_rank"),
-                    half_up(F.col("cum_cents") / F.col("total_cents"), 6).alias("cumulative_share"),
+                    half_up(F.col("cum_cents") / total, 6).alias("cumulative_share"),
                     F.when(share_before < a, "A").when(share_before < b, "B").otherwise("C").alias("abc_class")))
 
 
@@ -183,9 +183,9 @@ def discount_bands(orders: DataFrame) -> DataFrame:
 # --------------------------------------------------------------- inventory
 
 def stock_cover(current: DataFrame, orders: DataFrame, days: int = STOCK_COVER_DAYS) -> DataFrame:
-    end = orders.agg(F.max("order_date").alias("_end"))
-    recent = (orders.filter(F.col("product_id").isNotNull()).crossJoin(F.broadcast(end))
-              .filter((F.col("order_date") > F.date_sub("_end", days)) & (F.col("order_date") <= F.col("_end")))
+    end = orders.agg(F.max("order_date")).scalar()
+    recent = (orders.filter(F.col("product_id").isNotNull())
+              .filter((F.col("order_date") > F.date_sub(end, days)) & (F.col("order_date") <= end))
               .groupBy("product_id").agg(F.sum("quantity").alias("units_90d")))
     avg_daily = half_up(F.col("units_90d") / float(days), 4)
     return (current.select("product_id", "stock_on_hand").join(recent, "product_id", "left")
@@ -302,12 +302,12 @@ def weekdays(orders: DataFrame) -> DataFrame:
     dated = orders.filter(F.col("order_date").isNotNull())
     wd = (F.dayofweek("order_date") + 5) % 7 + 1
     per = dated.groupBy(wd.alias("weekday")).agg(F.count("order_id").alias("orders"), sum_cents("revenue").alias("c"))
-    total = per.agg(F.sum("c").alias("_total"))
+    total = per.agg(F.sum("c")).scalar()
     names = F.array(*[F.lit(n) for n in WEEKDAY_NAMES])
-    return (per.crossJoin(F.broadcast(total))
+    return (per
             .select(F.col("weekday").cast("int").alias("weekday"), F.element_at(names, F.col("weekday").cast("int")).alias("weekday_name"),
                     "orders", (F.col("c") / 100.0).alias("revenue"),
-                    pct(F.col("c"), F.col("_total"), 2).alias("revenue_share_pct")))
+                    pct(F.col("c"), total, 2).alias("revenue_share_pct")))
 
 
 def revenue_as_of(orders_with_lineage: DataFrame, delays=AS_OF_DELAYS) -> DataFrame:

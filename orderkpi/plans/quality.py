@@ -56,14 +56,14 @@ def audit_cleaning(raw: DataFrame, inventory: DataFrame) -> DataFrame:
     typed = typed_orders(raw)
     read = typed.agg(F.count(F.lit(1)).alias("rows_read"),
                      F.count_if(F.col("quantity").isNull() | F.col("unit_price").isNull()).alias("incomplete_rows"))
-    kept = clean_orders(raw).agg(F.count(F.lit(1)).alias("rows_kept"),
-                                 F.coalesce(F.sum("is_quantity_outlier"), F.lit(0)).cast("long").alias("quantity_outliers"))
-    below = inventory_current(inventory).agg(
-        F.coalesce(F.sum("below_reorder"), F.lit(0)).cast("long").alias("products_below_reorder"))
-    return (read.crossJoin(kept).crossJoin(below)
-            .select("rows_read", "incomplete_rows",
-                    (F.col("rows_read") - F.col("incomplete_rows") - F.col("rows_kept")).alias("duplicate_rows"),
-                    "rows_kept", "quantity_outliers", "products_below_reorder"))
+    kept = clean_orders(raw, ["order_id", "is_quantity_outlier"])
+    rows_kept = kept.agg(F.count(F.lit(1))).scalar()
+    outliers = kept.agg(F.coalesce(F.sum("is_quantity_outlier"), F.lit(0)).cast("long")).scalar()
+    below = inventory_current(inventory).agg(F.coalesce(F.sum("below_reorder"), F.lit(0)).cast("long")).scalar()
+    return read.select("rows_read", "incomplete_rows",
+                       (F.col("rows_read") - F.col("incomplete_rows") - rows_kept).alias("duplicate_rows"),
+                       rows_kept.alias("rows_kept"), outliers.alias("quantity_outliers"),
+                       below.alias("products_below_reorder"))
 
 
 def ingest_summary_per_file(raw: DataFrame) -> DataFrame:
