@@ -155,7 +155,10 @@ def clean_orders_with_lineage(raw: DataFrame, with_outliers: bool = True, column
     full = [c for c in CLEAN_ORDER_COLUMNS if with_outliers or c != "is_quantity_outlier"] + list(INPUT_ORDER)
     wanted = list(columns) if columns is not None else full
     carried = raw_columns_for(wanted) + list(INPUT_ORDER)
-    kept = keep_first(complete_orders(raw).select(*carried), "order_id", INPUT_ORDER)
+    complete = F.col("quantity").isNotNull() & F.col("unit_price").isNotNull()
+    typed = typed_orders(raw)
+    candidates = typed.select(*carried, complete.alias("_complete"))
+    kept = keep_first(candidates, "order_id", INPUT_ORDER, where=F.col("_complete")).drop("_complete")
     if with_outliers and "is_quantity_outlier" in wanted:
         kept = flag_quantity_outliers(kept)
     return derive_order_columns(kept).select(*wanted)

@@ -12,24 +12,37 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _ROW = "_kept_row"
 
 
-def _pick(df: DataFrame, keys: str | Sequence[str], order_cols: Sequence[str], latest: bool) -> DataFrame:
+def _pick(df: DataFrame, keys: str | Sequence[str], order_cols: Sequence[str], latest: bool,
+          where: Column | None = None) -> DataFrame:
     keys = [keys] if isinstance(keys, str) else list(keys)
     ordering = F.struct(*[F.col(f"`{c}`") for c in order_cols])
+    if where is not None:
+        ordering = F.when(where, ordering)
     row = F.struct(*[F.col(f"`{c}`") for c in df.columns])
     pick = F.max_by if latest else F.min_by
-    return df.groupBy(*keys).agg(pick(row, ordering).alias(_ROW)).select(f"{_ROW}.*")
+    out = df.groupBy(*keys).agg(pick(row, ordering).alias(_ROW))
+    if where is not None:
+        out = out.filter(F.col(_ROW).isNotNull())
+    return out.select(f"{_ROW}.*")
 
 
-def keep_first(df: DataFrame, keys: str | Sequence[str], order_cols: Sequence[str]) -> DataFrame:
+def keep_first(df: DataFrame, keys: str | Sequence[str], order_cols: Sequence[str],
+               where: Column | None = None) -> DataFrame:
     """One row per key: the row that sorts first on ``order_cols``.
-    Null keys form one group."""
-    return _pick(df, keys, order_cols, latest=False)
+    Null keys form one group.
+
+    With ``where``, only rows meeting the condition can be kept (others get
+    no ordering, which ``min_by`` skips), and keys with no such row vanish.
+    Unlike a filter before the aggregation, the condition cannot be pushed
+    below an earlier repartition into the scan, so its work stays spread.
+    """
+    return _pick(df, keys, order_cols, latest=False, where=where)
 
 
 def keep_latest(df: DataFrame, keys: str | Sequence[str], order_cols: Sequence[str]) -> DataFrame:

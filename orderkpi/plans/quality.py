@@ -47,8 +47,11 @@ def order_null_profile(raw: DataFrame) -> DataFrame:
 
 def order_duplicate_count(raw: DataFrame) -> DataFrame:
     """Complete rows minus distinct order ids (all null ids one value)."""
-    per_id = complete_orders(raw).groupBy("order_id").agg(F.count(F.lit(1)).alias("n"))
-    return per_id.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("long").alias("duplicate_rows"))
+    typed = typed_orders(raw)
+    complete = F.col("quantity").isNotNull() & F.col("unit_price").isNotNull()
+    per_id = typed.groupBy("order_id").agg(F.count_if(complete).alias("n"))
+    return per_id.agg(F.coalesce(F.sum(F.greatest(F.col("n") - 1, F.lit(0))), F.lit(0)).cast("long")
+                      .alias("duplicate_rows"))
 
 
 def audit_cleaning(raw: DataFrame, inventory: DataFrame) -> DataFrame:

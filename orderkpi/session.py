@@ -30,6 +30,9 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
         # JVM case mapping: initcap/lower/upper several times faster than ICU
         # and identical for the title-casing the cleaning needs.
         .config("spark.sql.icu.caseMappings.enabled", "false")
+        # Round-robin spreading of a single-split input needs no sort first:
+        # a Parquet split is always read in the same order.
+        .config("spark.sql.execution.sortBeforeRepartition", "false")
     )
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
