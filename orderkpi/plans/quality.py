@@ -94,15 +94,19 @@ def repeated_lines_per_file(raw: DataFrame) -> DataFrame:
 def conflicting_copies(raw: DataFrame) -> DataFrame:
     """Orders whose copies disagree, with the columns that differ.
 
-    A column differs when its copies hold two non-null values (min != max)
-    or both a null and a non-null value; no list of values is collected.
+    Copies are first reduced to their distinct versions per order id (one
+    aggregation; identical copies are combined per task before the
+    shuffle). Over the versions, a column differs when it holds two non-null
+    values (min != max) or both a null and a non-null value; no list of
+    values is collected.
     """
-    rows = raw.select(*ORDER_COLUMNS).filter(F.col("order_id").isNotNull())
-    n = F.count(F.lit(1))
-    differs = {c: (F.min(c) != F.max(c)) | ((F.count(c) > 0) & (F.count(c) < n)) for c in ORDER_COLUMNS}
-    agg = rows.groupBy("order_id").agg(
-        n.alias("copies"),
-        F.count_distinct(F.struct(*ORDER_COLUMNS)).alias("distinct_versions"),
+    versions = (raw.select(*ORDER_COLUMNS).filter(F.col("order_id").isNotNull())
+                .groupBy(*ORDER_COLUMNS).agg(F.count(F.lit(1)).alias("_n")))
+    v = F.count(F.lit(1))
+    differs = {c: (F.min(c) != F.max(c)) | ((F.count(c) > 0) & (F.count(c) < v)) for c in ORDER_COLUMNS}
+    agg = versions.groupBy("order_id").agg(
+        F.sum("_n").alias("copies"),
+        v.alias("distinct_versions"),
         *[F.coalesce(d, F.lit(False)).alias(f"_d_{c}") for c, d in differs.items()],
     )
     names = F.filter(F.array(*[F.when(F.col(f"_d_{c}"), F.lit(c)) for c in ORDER_COLUMNS]), lambda x: x.isNotNull())
