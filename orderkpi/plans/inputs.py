@@ -35,3 +35,22 @@ def cleaned_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory_current(inventory_raw(spark, data_dir))
+
+
+def register_views(spark: SparkSession, data_dir: str) -> list[str]:
+    """Register the cleaned tables of ``data_dir`` as temporary views
+    orders_clean, inventory_clean and inventory_current, so that reports can
+    be written in SQL (``spark.sql``) as well as with DataFrames."""
+    views = {
+        "orders_clean": cleaned_orders(spark, data_dir),
+        "inventory_clean": cleaned_inventory(spark, data_dir),
+        "inventory_current": current_inventory(spark, data_dir),
+    }
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    return list(views)
+
+
+def sql_query(spark: SparkSession, text: str) -> DataFrame:
+    """Run a SQL statement over registered tables and views."""
+    return spark.sql(text)

@@ -125,3 +125,13 @@ def test_cleaning_does_not_depend_on_partitioning(spark, sf_small):
     a = clean_orders(raw).orderBy("order_id", "order_date").collect()
     b = clean_orders(raw.repartition(3, F.col("line_no"))).orderBy("order_id", "order_date").collect()
     assert sorted(map(tuple, a), key=str) == sorted(map(tuple, b), key=str)
+
+
+def test_sql_over_registered_views(spark, sf_small):
+    from orderkpi.plans.inputs import cleaned_orders, register_views, sql_query
+    from orderkpi.plans.reports import monthly_revenue_report
+    register_views(spark, sf_small)
+    got = sql_query(spark, "SELECT order_yearmonth AS month, count(order_id) AS total_orders "
+                           "FROM orders_clean GROUP BY order_yearmonth").collect()
+    want = monthly_revenue_report(cleaned_orders(spark, sf_small)).select("month", "total_orders").collect()
+    assert sorted(map(tuple, got), key=str) == sorted(map(tuple, want), key=str)

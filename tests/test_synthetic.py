@@ -1,0 +1,34 @@
+"""The seeded generator gives the same rows however the work is split."""
+
+from __future__ import annotations
+
+from pyspark.sql import functions as F
+
+from orderkpi.sources.synthetic import generate_inventory, generate_orders
+
+
+def catalogue(spark):
+    # A made-up three-product catalogue for the test.
+    return spark.createDataFrame([("P1", "Tools", 10.0), ("P2", "Toys", 25.5), ("P3", "Tools", 99.99)],
+                                 "product_id string, category string, unit_price double")
+
+
+def test_orders_do_not_depend_on_partitioning(spark):
+    a = generate_orders(spark, catalogue(spark), 500, seed=7)
+    b = generate_orders(spark, catalogue(spark).repartition(3), 500, seed=7).repartition(5)
+    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+    rows = a.collect()
+    assert len(rows) == 500 and len({r.order_id for r in rows}) == 500
+    assert all(1 <= r.quantity <= 100 and 3 <= r.promised_delivery_days <= 14 for r in rows)
+    assert all(-2 <= r.actual_delivery_days - r.promised_delivery_days <= 10 for r in rows)
+    assert 0 < sum(r.contact_email is None for r in rows) < 60
+    assert {r.product_id for r in rows} == {"P1", "P2", "P3"}
+
+
+def test_inventory_one_row_per_product(spark):
+    inv = generate_inventory(catalogue(spark), seed=7).orderBy("product_id").collect()
+    assert [r.product_id for r in inv] == ["P1", "P2", "P3"]
+    assert [r.unit_cost for r in inv] == [6.0, 15.3, 59.99]
+    assert all(50 <= r.stock_on_hand <= 500 and 20 <= r.reorder_level <= 80 for r in inv)
+    assert generate_inventory(catalogue(spark), seed=8).select(F.sum("stock_on_hand")).first()[0] != \
+        generate_inventory(catalogue(spark), seed=7).select(F.sum("stock_on_hand")).first()[0]
