@@ -9,14 +9,12 @@ available, and returns the output read back.
 from __future__ import annotations
 
 import os
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderkpi.functions.rounding import half_up, sum_cents
 from orderkpi.functions.text import normalize_status
 from orderkpi.operators.cleaning import INPUT_ORDER, derive_order_columns, typed_orders
-from orderkpi.operators.dedupe import keep_first
 from orderkpi.sources.schemas import ORDERS_RAW_SCHEMA
 
 STREAM_CLEAN_COLUMNS = ("order_id", "product_id", "supplier", "warehouse", "quantity", "revenue",
@@ -50,24 +48,37 @@ def alert_candidates(raw: DataFrame, min_days: int = ALERT_DAYS) -> DataFrame:
             .select(*dict.fromkeys(list(ALERT_COLUMNS) + list(INPUT_ORDER))))
 
 
-class FirstCopySink:
-    """foreachBatch sink keeping the first copy of each order id across the
-    stream.
-
-    For micro-batch N: the batch's first copy per order id (input order,
-    two-phase min_by, so a hot id never lands whole in one task) is
-    anti-joined with the ids already published by batches before N, and
-    the new rows are written to ``<out>/first/batch_id=N``, replacing what a
-    replay of the same batch wrote. Spark records a batch as done only after
-    this returns, so a restart replays at most the unfinished batch and the
-    published table never loses or repeats an id. The optional per-batch
-    monthly totals are computed from the rows just written.
+def first_copies(candidates: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """Streaming: the first copy (input order) of each order id, emitted in
+    the micro-batch where the id first appears and never again.
+
+    A streaming aggregation keeps, per order id in Spark's state store, the
+    first copy seen so far (``min_by`` on the input order, pre-aggregated per
+    task) together with the timestamp of the micro-batch that supplied it,
+    and the timestamp of the latest micro-batch that touched the id. In
+    update mode only ids touched by the current micro-batch are emitted; an
+    id is new exactly when both timestamps are the current batch's. Spark
+    keeps a micro-batch's timestamp in its offset log, so a replayed batch
+    emits the same rows.
     """
+    stamped = candidates.withColumn("_batch_ts", F.current_timestamp())
+    row = F.struct(*[F.col(c) for c in columns], F.col("_batch_ts"))
+    per_id = stamped.groupBy("order_id").agg(
+        F.min_by(row, F.struct(*[F.col(c) for c in INPUT_ORDER])).alias("_first"),
+        F.max("_batch_ts").alias("_touched"))
+    return per_id.filter(F.col("_first._batch_ts") == F.col("_touched")).select(
+        *[F.col(f"_first.{c}").alias(c) for c in columns])
+
 
-    def __init__(self, out_dir: str, candidates, columns: tuple[str, ...], monthly: bool = False):
+class FirstCopySink:
+    """foreachBatch sink for ``first_copies``: each micro-batch's new rows
+    go to ``<out>/first/batch_id=N``, replacing what a replay of the same
+    batch wrote, so the published table neither loses nor repeats an id. The
+    optional per-batch monthly totals are computed from the rows just
+    written."""
+
+    def __init__(self, out_dir: str, monthly: bool = False):
         self.out_dir = out_dir
-        self.candidates = candidates
-        self.columns = columns
         self.monthly = monthly
 
     @property
@@ -78,24 +89,11 @@ class FirstCopySink:
     def monthly_dir(self) -> str:
         return os.path.join(self.out_dir, "monthly")
 
-    def _published_ids(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
-        try:
-            ids = spark.read.parquet(self.first_dir).filter(F.col("batch_id") < batch_id).select("order_id")
-            ids.schema
-            return ids
-        except AnalysisException:
-            return None
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        first = keep_first(self.candidates(batch), "order_id", INPUT_ORDER)
-        published = self._published_ids(spark, batch_id)
-        if published is not None:
-            first = first.join(published, first["order_id"].eqNullSafe(published["order_id"]), "left_anti")
         target = os.path.join(self.first_dir, f"batch_id={batch_id}")
-        first.select(*self.columns).write.mode("overwrite").parquet(target)
+        batch.write.mode("overwrite").parquet(target)
         if self.monthly:
-            written = spark.read.parquet(target)
+            written = batch.sparkSession.read.parquet(target)
             (monthly_revenue_partial(written).write.mode("overwrite")
              .parquet(os.path.join(self.monthly_dir, f"batch_id={batch_id}")))
 
@@ -109,16 +107,17 @@ def monthly_revenue_partial(clean: DataFrame) -> DataFrame:
             .agg(F.count("order_id").alias("orders"), sum_cents("revenue").alias("revenue_cents")))
 
 
-def _run_sink(raw: DataFrame, sink, checkpoint: str) -> None:
-    q = (raw.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+def _run_sink(updates: DataFrame, sink, checkpoint: str) -> None:
+    q = (updates.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
 
 
 def run_clean_orders(spark: SparkSession, landing_dir: str, out_dir: str, monthly: bool = False) -> DataFrame:
     """Clean landed files into ``out_dir`` (restartable via out_dir/_checkpoints)."""
-    sink = FirstCopySink(out_dir, clean_candidates, STREAM_CLEAN_COLUMNS, monthly=monthly)
-    _run_sink(read_order_files(spark, landing_dir), sink, os.path.join(out_dir, "_checkpoints", "clean"))
+    sink = FirstCopySink(out_dir, monthly=monthly)
+    updates = first_copies(clean_candidates(read_order_files(spark, landing_dir)), STREAM_CLEAN_COLUMNS)
+    _run_sink(updates, sink, os.path.join(out_dir, "_checkpoints", "clean"))
     return sink.table(spark)
 
 
@@ -133,8 +132,9 @@ def run_monthly_revenue(spark: SparkSession, landing_dir: str, out_dir: str) ->
 
 def run_delivery_alerts(spark: SparkSession, landing_dir: str, out_dir: str) -> DataFrame:
     """One alert per order id, from its first qualifying copy."""
-    sink = FirstCopySink(out_dir, alert_candidates, ALERT_COLUMNS)
-    _run_sink(read_order_files(spark, landing_dir), sink, os.path.join(out_dir, "_checkpoints", "alerts"))
+    sink = FirstCopySink(out_dir)
+    updates = first_copies(alert_candidates(read_order_files(spark, landing_dir)), ALERT_COLUMNS)
+    _run_sink(updates, sink, os.path.join(out_dir, "_checkpoints", "alerts"))
     return sink.table(spark).withColumnRenamed("loaded_at", "alert_loaded_at")
 
 
