@@ -142,14 +142,19 @@ def status_window_stream(raw: DataFrame, watermark: str = "1 day") -> DataFrame:
     """Raw rows per normalised status in daily windows of load time. The
     watermark lets Spark drop a day's state once later days have landed.
 
-    Load times carry no zone; event time needs an instant, so they are read
-    as instants in the session zone (UTC in the shipped session), which keeps
-    windows on calendar days."""
-    return (raw.withColumn("_event_time", F.col("loaded_at").cast("timestamp"))
+    Load times carry no zone, and event time needs an instant: the wall
+    time is read in the session zone and shifted so that its UTC reading is
+    the original wall time, which puts Spark's UTC-aligned day windows on
+    the calendar days of the load time in any session zone; window starts
+    are shifted back the same way."""
+    tz = raw.sparkSession.conf.get("spark.sql.session.timeZone")
+    event = F.from_utc_timestamp(F.col("loaded_at").cast("timestamp"), tz)
+    start = F.to_utc_timestamp(F.col("window.start"), tz).cast("timestamp_ntz")
+    return (raw.withColumn("_event_time", event)
             .withWatermark("_event_time", watermark)
             .groupBy(F.window("_event_time", "1 day"), normalize_status("status").alias("status"))
             .agg(F.count(F.lit(1)).alias("rows"))
-            .select(F.col("window.start").cast("timestamp_ntz").alias("window_start"), "status", "rows"))
+            .select(start.alias("window_start"), "status", "rows"))
 
 
 def run_status_windows(spark: SparkSession, landing_dir: str, out_dir: str) -> DataFrame:
