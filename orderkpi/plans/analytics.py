@@ -150,8 +150,12 @@ def _buyers(orders: DataFrame) -> DataFrame:
 
 
 def buyers(orders: DataFrame) -> DataFrame:
+    """Per buyer: orders, revenue, products, first and last order date.
+    Cleaned orders hold each order id once, so counting non-null ids counts
+    distinct orders; only products need a distinct count (one distinct
+    aggregate plans as two hash aggregations, without row expansion)."""
     return (_buyers(orders).groupBy("buyer")
-            .agg(F.count_distinct("order_id").alias("orders"), half_up(exact_sum("revenue"), 2).alias("revenue"),
+            .agg(F.count("order_id").alias("orders"), half_up(exact_sum("revenue"), 2).alias("revenue"),
                  F.count_distinct("product_id").alias("products"),
                  F.min("order_date").alias("first_order_date"), F.max("order_date").alias("last_order_date")))
 
@@ -167,7 +171,8 @@ def repeat_buyers(orders: DataFrame) -> DataFrame:
 
 def email_domains(orders: DataFrame) -> DataFrame:
     b = _buyers(orders).withColumn("domain", email_domain("buyer")).filter(F.col("domain").isNotNull())
-    return b.groupBy("domain").agg(F.count_distinct("buyer").alias("buyers"), F.count_distinct("order_id").alias("orders"),
+    # order ids are unique in cleaned orders: counting them counts distinct orders
+    return b.groupBy("domain").agg(F.count_distinct("buyer").alias("buyers"), F.count("order_id").alias("orders"),
                                    half_up(exact_sum("revenue"), 2).alias("revenue"))
 
 
