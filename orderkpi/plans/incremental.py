@@ -85,7 +85,7 @@ def landed_table(spark: SparkSession, root: str) -> DataFrame:
     committed = _ledger(spark, root).select("batch").distinct()
     schema = T.StructType(ORDERS_RAW_SCHEMA.fields + [T.StructField("batch", T.StringType())])
     data = spark.read.schema(schema).parquet(os.path.join(root, "batches"))
-    return data.join(F.broadcast(committed), "batch", "left_semi").drop("batch")
+    return data.join(committed, "batch", "left_semi").drop("batch")
 
 
 def land_incrementally(raw: DataFrame, root: str, batches: Iterable[Sequence[str]]) -> DataFrame:

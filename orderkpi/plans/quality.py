@@ -16,7 +16,6 @@ from orderkpi.operators.cleaning import (
     INPUT_ORDER,
     TYPED_ORDERS_SQL,
     clean_orders,
-    complete_orders,
     inventory_current,
     typed_orders,
     with_clean_tables_sql,
