@@ -360,6 +360,35 @@ def smoothed_category_revenue(orders: DataFrame, alpha: float = SMOOTHING_ALPHA)
     return folded.select("category", F.inline("rows"))
 
 
+# ------------------------------------------------------------ added reports
+
+def lead_time_drift(orders: DataFrame) -> DataFrame:
+    """Per supplier and calendar quarter: mean delivery variance of orders
+    with a known delivery, that of the supplier's preceding calendar quarter
+    (null when it had none) and the change between the two rounded means."""
+    known = orders.filter(F.col("supplier").isNotNull() & F.col("order_year").isNotNull()
+                          & F.col("delivery_variance").isNotNull())
+    q = (known.groupBy("supplier", "order_year", "order_quarter")
+         .agg(F.count(F.lit(1)).alias("orders"), half_up(F.avg("delivery_variance"), 2).alias("avg_delivery_variance"))
+         .withColumn("_idx", F.col("order_year") * 4 + F.col("order_quarter")))
+    prev = q.select("supplier", (F.col("_idx") + 1).alias("_idx"), F.col("avg_delivery_variance").alias("prev_quarter_avg"))
+    return (q.join(prev, ["supplier", "_idx"], "left")
+            .select("supplier", "order_year", "order_quarter", "orders", "avg_delivery_variance", "prev_quarter_avg",
+                    half_up(F.col("avg_delivery_variance") - F.col("prev_quarter_avg"), 2).alias("drift_days")))
+
+
+def reorder_suggestions(current: DataFrame, orders: DataFrame, days: int = STOCK_COVER_DAYS) -> DataFrame:
+    """Products below their reorder level (known stock), with the units to
+    order so that stock reaches both the reorder level and the units sold in
+    the last ``days`` days of order dates."""
+    cover = stock_cover(current, orders, days).select("product_id", "units_90d")
+    below = current.filter((F.col("below_reorder") == 1) & F.col("stock_on_hand").isNotNull())
+    target = F.greatest(F.col("reorder_level"), F.ceil("units_90d"))
+    return (below.join(cover, "product_id", "left")
+            .select("product_id", "category", "stock_on_hand", "reorder_level", "units_90d",
+                    (target - F.col("stock_on_hand")).cast("long").alias("suggested_order_units")))
+
+
 # ------------------------------------------------------------------ runners
 
 def delivery_variance_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -469,6 +498,16 @@ def revenue_smoothing_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return smoothed_category_revenue(cleaned_orders(spark, data_dir, ('category', 'order_yearmonth', 'revenue')))
 
 
+def supplier_lead_time_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lead_time_drift(cleaned_orders(spark, data_dir, ("supplier", "order_year", "order_quarter",
+                                                            "delivery_variance")))
+
+
+def stock_reorder_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reorder_suggestions(current_inventory(spark, data_dir),
+                               cleaned_orders(spark, data_dir, ("product_id", "order_date", "quantity")))
+
+
 # ------------------------------------------------------------------------
 # DuckDB statements computing the same reports over the raw views; the
 # tests compare each report with its statement.
@@ -673,3 +712,25 @@ SELECT product_id, snapshot_date, stock_on_hand, prev_stock, stock_on_hand - pre
        CAST(year(snapshot_date) * 12 + month(snapshot_date) - prev_idx AS INTEGER) AS months_since_prev
 FROM w
 """)
+
+SUPPLIER_LEAD_TIME_DRIFT_SQL = _with_clean(f"""
+, q AS (SELECT supplier, order_year, order_quarter, count(*) AS orders,
+               {_hu('avg(delivery_variance)', 2)} AS avg_delivery_variance
+        FROM clean_orders WHERE supplier IS NOT NULL AND order_year IS NOT NULL AND delivery_variance IS NOT NULL
+        GROUP BY 1, 2, 3)
+SELECT q.supplier, q.order_year, q.order_quarter, q.orders, q.avg_delivery_variance,
+       p.avg_delivery_variance AS prev_quarter_avg,
+       {_hu('q.avg_delivery_variance - p.avg_delivery_variance', 2)} AS drift_days
+FROM q LEFT JOIN q AS p ON p.supplier = q.supplier
+  AND p.order_year * 4 + p.order_quarter + 1 = q.order_year * 4 + q.order_quarter
+""")
+
+STOCK_REORDER_SUGGESTIONS_SQL = _with_clean("""
+, e AS (SELECT max(order_date) AS end_day FROM clean_orders),
+u AS (SELECT product_id, sum(quantity) AS units FROM clean_orders, e
+      WHERE product_id IS NOT NULL AND order_date > end_day - 90 AND order_date <= end_day GROUP BY 1)
+SELECT i.product_id, i.category, i.stock_on_hand, i.reorder_level, coalesce(u.units, 0.0) AS units_90d,
+       CAST(greatest(i.reorder_level, ceil(coalesce(u.units, 0.0))) - i.stock_on_hand AS BIGINT) AS suggested_order_units
+FROM inventory_current i LEFT JOIN u USING (product_id)
+WHERE i.below_reorder = 1 AND i.stock_on_hand IS NOT NULL
+""")
