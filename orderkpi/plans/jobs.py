@@ -29,7 +29,7 @@ from orderkpi.operators.cleaning import (
 )
 from orderkpi.plans.inputs import cleaned_orders
 from orderkpi.plans.kpi import KPI_TABLES
-from orderkpi.plans.quality import audit_cleaning
+from orderkpi.plans.quality import audit_against
 from orderkpi.plans.reports import SQL_REPORTS, monthly_revenue_report
 from orderkpi.sources.csv import read_single_csv, write_single_csv
 from orderkpi.sources.schemas import INVENTORY_RAW_SCHEMA, ORDERS_RAW_SCHEMA, TABLE_SCHEMAS, validate_schema
@@ -70,10 +70,10 @@ def publish_cleaned(orders_raw: DataFrame, inventory_raw: DataFrame, tables_dir:
 def etl(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """The whole batch load. Returns the published cleaned orders table."""
     orders_raw, inventory_raw = read_declared(spark, data_dir)
-    orders, _ = publish_cleaned(orders_raw, inventory_raw, os.path.join(out_dir, "tables"))
+    orders, inventory = publish_cleaned(orders_raw, inventory_raw, os.path.join(out_dir, "tables"))
     for name, build in KPI_TABLES.items():
         write_single_csv(build(orders), os.path.join(out_dir, "kpi", f"{name}.csv"))
-    audit = audit_cleaning(orders_raw, inventory_raw)
+    audit = audit_against(orders_raw, orders, current_from_clean(inventory))
     write_single_csv(audit, os.path.join(out_dir, "kpi", "etl_audit.csv"))
     for row in read_single_csv(spark, os.path.join(out_dir, "kpi", "etl_audit.csv"), audit.schema).collect():
         log.info("etl audit: %s", row.asDict())

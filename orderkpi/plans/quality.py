@@ -55,13 +55,18 @@ def order_duplicate_count(raw: DataFrame) -> DataFrame:
 
 def audit_cleaning(raw: DataFrame, inventory: DataFrame) -> DataFrame:
     """Rows read, incomplete, duplicate and kept; outliers; products below reorder."""
+    return audit_against(raw, clean_orders(raw, ["order_id", "is_quantity_outlier"]), inventory_current(inventory))
+
+
+def audit_against(raw: DataFrame, cleaned: DataFrame, current: DataFrame) -> DataFrame:
+    """The cleaning audit of ``raw`` given its cleaned orders and current
+    stock, e.g. tables just published, so cleaning is not computed again."""
     typed = typed_orders(raw)
     read = typed.agg(F.count(F.lit(1)).alias("rows_read"),
                      F.count_if(F.col("quantity").isNull() | F.col("unit_price").isNull()).alias("incomplete_rows"))
-    kept = clean_orders(raw, ["order_id", "is_quantity_outlier"])
-    rows_kept = kept.agg(F.count(F.lit(1))).scalar()
-    outliers = kept.agg(F.coalesce(F.sum("is_quantity_outlier"), F.lit(0)).cast("long")).scalar()
-    below = inventory_current(inventory).agg(F.coalesce(F.sum("below_reorder"), F.lit(0)).cast("long")).scalar()
+    rows_kept = cleaned.agg(F.count(F.lit(1))).scalar()
+    outliers = cleaned.agg(F.coalesce(F.sum("is_quantity_outlier"), F.lit(0)).cast("long")).scalar()
+    below = current.agg(F.coalesce(F.sum("below_reorder"), F.lit(0)).cast("long")).scalar()
     return read.select("rows_read", "incomplete_rows",
                        (F.col("rows_read") - F.col("incomplete_rows") - rows_kept).alias("duplicate_rows"),
                        rows_kept.alias("rows_kept"), outliers.alias("quantity_outliers"),
