@@ -389,6 +389,33 @@ def reorder_suggestions(current: DataFrame, orders: DataFrame, days: int = STOCK
                     (target - F.col("stock_on_hand")).cast("long").alias("suggested_order_units")))
 
 
+def supplier_warehouse_delays(orders: DataFrame) -> DataFrame:
+    """Late rate and mean delay per (supplier, warehouse) pair, to tell
+    delays of a shipping lane from delays of a supplier."""
+    return (orders.filter(F.col("supplier").isNotNull() & F.col("warehouse").isNotNull())
+            .groupBy("supplier", "warehouse")
+            .agg(F.count(F.lit(1)).alias("orders"), F.count_if(F.col("is_late") == 1).alias("late_orders"),
+                 half_up(F.avg("delivery_variance"), 2).alias("avg_delivery_variance"))
+            .select("supplier", "warehouse", "orders", "late_orders",
+                    pct(F.col("late_orders"), F.col("orders"), 1).alias("late_rate_pct"), "avg_delivery_variance"))
+
+
+CHURN_DAYS = 180
+
+
+def churned_buyers(orders: DataFrame, days: int = CHURN_DAYS) -> DataFrame:
+    """Buyers whose last dated order is more than ``days`` days before the
+    latest order date of all cleaned orders, with their lifetime revenue."""
+    latest = orders.agg(F.max("order_date")).scalar()
+    per = (_buyers(orders).groupBy("buyer")
+           .agg(F.max("order_date").alias("last_order_date"), F.count("order_id").alias("orders"),
+                half_up(exact_sum("revenue"), 2).alias("lifetime_revenue")))
+    gap = F.datediff(latest, F.col("last_order_date"))
+    return (per.filter(gap > days)
+            .select("buyer", "last_order_date", gap.cast("int").alias("days_since_last_order"), "orders",
+                    "lifetime_revenue"))
+
+
 # ------------------------------------------------------------------ runners
 
 def delivery_variance_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -508,6 +535,15 @@ def stock_reorder_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
                                cleaned_orders(spark, data_dir, ("product_id", "order_date", "quantity")))
 
 
+def supplier_delay_by_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    return supplier_warehouse_delays(cleaned_orders(spark, data_dir, ("supplier", "warehouse", "is_late",
+                                                                      "delivery_variance")))
+
+
+def buyer_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    return churned_buyers(cleaned_orders(spark, data_dir, ("contact_email", "order_date", "order_id", "revenue")))
+
+
 # ------------------------------------------------------------------------
 # DuckDB statements computing the same reports over the raw views; the
 # tests compare each report with its statement.
@@ -734,3 +770,19 @@ SELECT i.product_id, i.category, i.stock_on_hand, i.reorder_level, coalesce(u.un
 FROM inventory_current i LEFT JOIN u USING (product_id)
 WHERE i.below_reorder = 1 AND i.stock_on_hand IS NOT NULL
 """)
+
+SUPPLIER_DELAY_BY_WAREHOUSE_SQL = _with_clean(f"""
+SELECT supplier, warehouse, count(*) AS orders, count_if(is_late = 1) AS late_orders,
+       {_pct('count_if(is_late = 1)', 'count(*)', 1)} AS late_rate_pct,
+       {_hu('avg(delivery_variance)', 2)} AS avg_delivery_variance
+FROM clean_orders WHERE supplier IS NOT NULL AND warehouse IS NOT NULL GROUP BY ALL
+""")
+
+BUYER_CHURN_SQL = _with_clean(_BUYERS + f"""
+, latest AS (SELECT max(order_date) AS d FROM clean_orders),
+per AS (SELECT buyer, max(order_date) AS last_order_date, count(order_id) AS orders,
+               {_hu(f'sum({_C}) / 100.0', 2)} AS lifetime_revenue FROM b GROUP BY buyer)
+SELECT buyer, last_order_date, CAST(date_diff('day', last_order_date, latest.d) AS INTEGER) AS days_since_last_order,
+       orders, lifetime_revenue
+FROM per, latest WHERE date_diff('day', last_order_date, latest.d) > 180
+""")
