@@ -416,6 +416,22 @@ def churned_buyers(orders: DataFrame, days: int = CHURN_DAYS) -> DataFrame:
                     "lifetime_revenue"))
 
 
+def cohort_retention(orders: DataFrame) -> DataFrame:
+    """Per first-order month (cohort) and each month in which any of its
+    buyers ordered: how many of the cohort's buyers ordered that month and
+    their share of the cohort. Works on distinct (buyer, month) pairs; each
+    window partition is one buyer's months."""
+    pairs = (_buyers(orders).filter(F.col("order_yearmonth").isNotNull())
+             .select("buyer", F.col("order_yearmonth").alias("month")).distinct())
+    with_cohort = pairs.withColumn("cohort_month", F.min("month").over(Window.partitionBy("buyer")))
+    active = with_cohort.groupBy("cohort_month", "month").agg(F.count(F.lit(1)).alias("buyers"))
+    sizes = active.filter(F.col("month") == F.col("cohort_month")).select("cohort_month", F.col("buyers").alias("cohort_size"))
+    since = F.months_between(F.to_date("month", "yyyy-MM"), F.to_date("cohort_month", "yyyy-MM")).cast("int")
+    return (active.join(sizes, "cohort_month")
+            .select("cohort_month", "month", since.alias("months_since_first"), "buyers", "cohort_size",
+                    pct(F.col("buyers"), F.col("cohort_size"), 2).alias("retention_pct")))
+
+
 # ------------------------------------------------------------------ runners
 
 def delivery_variance_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -544,6 +560,10 @@ def buyer_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     return churned_buyers(cleaned_orders(spark, data_dir, ("contact_email", "order_date", "order_id", "revenue")))
 
 
+def buyer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohort_retention(cleaned_orders(spark, data_dir, ("contact_email", "order_yearmonth")))
+
+
 # ------------------------------------------------------------------------
 # DuckDB statements computing the same reports over the raw views; the
 # tests compare each report with its statement.
@@ -786,3 +806,15 @@ SELECT buyer, last_order_date, CAST(date_diff('day', last_order_date, latest.d)
        orders, lifetime_revenue
 FROM per, latest WHERE date_diff('day', last_order_date, latest.d) > 180
 """)
+
+BUYER_COHORT_RETENTION_SQL = _with_clean(_BUYERS + f"""
+, pairs AS (SELECT DISTINCT buyer, order_yearmonth AS month FROM b WHERE order_yearmonth IS NOT NULL),
+c AS (SELECT *, min(month) OVER (PARTITION BY buyer) AS cohort_month FROM pairs),
+a AS (SELECT cohort_month, month, count(*) AS buyers FROM c GROUP BY 1, 2),
+z AS (SELECT cohort_month, buyers AS cohort_size FROM a WHERE month = cohort_month)
+SELECT a.cohort_month, a.month,
+       CAST(date_diff('month', strptime(a.cohort_month, '%Y-%m'), strptime(a.month, '%Y-%m')) AS INTEGER)
+         AS months_since_first,
+       a.buyers, z.cohort_size, {_pct('a.buyers', 'z.cohort_size', 2)} AS retention_pct
+FROM a JOIN z USING (cohort_month)
+""")
