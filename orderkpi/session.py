@@ -8,8 +8,6 @@ size-checked broadcast), UTC, no web UI.
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import SparkSession
 
 
@@ -40,14 +38,15 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
+    """The folder that checkpoints go to, shared by all executors.
 
-    When the setting is absent (a local run), a fresh folder is created and
-    recorded in the session, so later calls agree.
+    That is the folder the session already uses or ``spark.checkpoint.dir``
+    names. Without either, a folder under the warehouse directory is used,
+    which a cluster shares as well.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
-    if not current:
-        current = tempfile.mkdtemp(prefix="orderkpi-checkpoint-")
-        spark.conf.set("spark.checkpoint.dir", current)
-    spark.sparkContext.setCheckpointDir(current)
+    current = spark.sparkContext.getCheckpointDir()
+    if current is None:
+        named = spark.conf.get("spark.checkpoint.dir", None)
+        current = named or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+        spark.sparkContext.setCheckpointDir(current)
     return current
