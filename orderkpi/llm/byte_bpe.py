@@ -24,17 +24,20 @@ from itertools import chain, pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 
 from orderkpi.llm.texts import byte_values
 
 #: Characters that one scan takes together; a longer text is scanned alone.
-SCAN_CHARS = 1 << 20
+SCAN_CHARS = 1 << 19
 #: Pieces whose merges a worker remembers, and the longest piece among them.
-CACHED_PIECES, CACHED_CHARS = 3 << 18, 64
+CACHED_PIECES, CACHED_CHARS = 1 << 18, 64
 #: Bytes from which a piece's pairs are kept in a heap instead of a list.
 LONG_PIECE = 200
+#: Documents whose decoded texts a task passes on together.
+DECODED_ROWS = 1000
 #: Stands for a pair that isn't in the vocabulary.
 NO_RANK = 1 << 31
 
@@ -208,44 +211,50 @@ def _fingerprint(ranks: dict[bytes, int]) -> str:
     return hashlib.sha256(repr(sorted(ranks.items())).encode()).hexdigest()
 
 
-def encoder(ranks: dict[bytes, int]):
-    """A function of a text column giving ``ids`` and, for each id, the
+def encode_documents(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """``doc_id``, the ``ids`` of each whole text, and for each id the
     ``offsets`` of its first byte in the UTF-8 text. Null counts as empty."""
-    shared = SparkSession.active().sparkContext.broadcast(ranks)
+    shared = documents.sparkSession.sparkContext.broadcast(ranks)
     name = _fingerprint(ranks)
 
-    @F.arrow_udf("struct<ids: array<int>, offsets: array<int>>")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         merges = _known_merges(name, shared)
         lengths = np.zeros(max(merges.ranks.values()) + 1, np.int32)
         lengths[list(merges.ranks.values())] = list(map(len, merges.ranks))
         for batch in batches:
-            ids = [np.fromiter(chain.from_iterable(map(merges.__getitem__, pieces)), np.int32)
-                   for texts in _portions(batch) for pieces in split(texts)]
-            offsets = [np.cumsum(lengths[row]) - lengths[row] for row in ids]
-            yield pa.StructArray.from_arrays([_lists(ids), _lists(offsets)], names=["ids", "offsets"])
+            done = 0
+            for texts in _portions(batch.column(1)):
+                ids = [np.fromiter(chain.from_iterable(map(merges.__getitem__, pieces)), np.int32) for pieces in split(texts)]
+                offsets = [np.cumsum(lengths[row]) - lengths[row] for row in ids]
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(done, len(texts)), _lists(ids), _lists(offsets)],
+                                                 names=["doc_id", "ids", "offsets"])
+                done += len(texts)
 
-    return encode
+    schema = documents.select("doc_id").schema.add("ids", ArrayType(IntegerType())).add("offsets", ArrayType(IntegerType()))
+    return documents.select("doc_id", F.col("text").cast("binary")).mapInArrow(encode, schema)
 
 
-def decoder(ranks: dict[bytes, int]):
-    """A function of a column of ids giving the bytes that they stand for."""
-    shared = SparkSession.active().sparkContext.broadcast(ranks)
+def decode_documents(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """Replace the column ``ids`` by ``text``, the bytes that they stand for."""
+    shared = encoded.sparkSession.sparkContext.broadcast(ranks)
+    others = [c for c in encoded.columns if c != "ids"]
 
-    @F.arrow_udf("binary")
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = {rank: token for token, rank in shared.value.items()}
-        for batch in batches:
-            ids, bounds = batch.values.to_numpy(), batch.offsets.to_pylist()
-            yield pa.array([b"".join(map(tokens.__getitem__, ids[i:j].tolist())) for i, j in pairwise(bounds)], pa.binary())
+        for whole in batches:
+            for at in range(0, len(whole), DECODED_ROWS):
+                batch = whole.slice(at, DECODED_ROWS)
+                texts = [b"".join(map(tokens.__getitem__, row.values.to_numpy().tolist())) if row.is_valid else b""
+                         for row in batch.column("ids")]
+                yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in others], pa.array(texts, pa.binary())], names=[*others, "text"])
 
-    return decode
+    return encoded.select(*others, "ids").mapInArrow(decode, encoded.select(*others).schema.add("text", "binary"))
 
 
-def _portions(batch: pa.Array) -> Iterator[list[str]]:
+def _portions(texts: pa.Array) -> Iterator[list[str]]:
     """The texts of a batch in lists of about SCAN_CHARS characters."""
     portion, size = [], 0
-    for value in byte_values(batch):
+    for value in byte_values(texts):
         portion.append(value.decode("utf-8", "replace"))
         size += len(portion[-1])
         if size >= SCAN_CHARS:
@@ -260,24 +269,14 @@ def _lists(rows: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(bounds, np.concatenate([np.zeros(0, np.int32), *rows]).astype(np.int32))
 
 
-def encode_documents(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """``doc_id``, ``ids`` and ``offsets`` of each document, whole texts."""
-    return (documents.select("doc_id", encoder(ranks)(F.col("text").cast("binary")).alias("encoded"))
-            .select("doc_id", "encoded.*"))
-
-
 def round_trip(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Encode each document, decode its ids again, and give digests of both:
     ``doc_id``, ``n_tokens``, ``ids_sha256`` (of the decimal ids joined by
     commas) and ``decoded_sha256``."""
-    encoded = encode_documents(documents, ranks)
-    return encoded.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(_joined("ids"), 256).alias("ids_sha256"),
-        F.sha2(decoder(ranks)(F.col("ids")), 256).alias("decoded_sha256"))
-
-
-def _joined(ids: str) -> Column:
-    return F.array_join(F.col(ids).cast("array<string>"), ",")
+    decimal = F.array_join(F.col("ids").cast("array<string>"), ",")
+    encoded = encode_documents(documents, ranks).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(decimal, 256).alias("ids_sha256"), "ids")
+    return decode_documents(encoded, ranks).select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
 
 
 def tokenised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
