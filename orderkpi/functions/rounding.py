@@ -44,7 +44,18 @@ def sum_cents(c: Column | str) -> Column:
 
 def exact_sum(c: Column | str) -> Column:
     """Exact sum of a money column (an aggregate), returned as a double."""
-    return sum_cents(c) / F.lit(100.0)
+    return _sum_scaled(c, 100.0)
+
+
+def _sum_scaled(c: Column | str, factor: float) -> Column:
+    """Sum of scaled integers, scaled back. Values of a hundred billion and
+    more after scaling are summed as doubles, so that one absurd row can't
+    overflow the 64-bit sum of all others."""
+    scaled = F.round(_col(c) * factor, 0)
+    usual = F.abs(scaled) < 1e11
+    whole = F.sum(F.when(usual, scaled.cast("long"))).cast("double")
+    absurd = F.sum(F.when(~usual, scaled))
+    return F.coalesce(whole + absurd, whole, absurd) / F.lit(factor)
 
 
 def exact_avg(c: Column | str) -> Column:
@@ -62,4 +73,4 @@ def exact_mean(c: Column | str, scale: int) -> Column:
     aggregate): the values are summed as scaled integers, so the result does
     not depend on the order in which partitions are added."""
     factor = float(10**scale)
-    return F.sum(F.round(_col(c) * factor, 0).cast("long")) / F.lit(factor) / F.count(_col(c))
+    return _sum_scaled(c, factor) / F.count(_col(c))

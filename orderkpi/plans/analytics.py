@@ -120,16 +120,17 @@ def top_per_group(orders: DataFrame, group_col: str, group_alias: str, with_unit
 def robust_quantity_scores(orders: DataFrame) -> DataFrame:
     """Robust z-score of each order's quantity within its product.
 
-    Medians are exact (``percentile`` keeps a count per distinct value, so
-    its memory follows the distinct quantities, not the rows) and are
-    computed per product, then joined back; no product's rows are gathered
-    into one task."""
+    Rows are first counted per product and quantity. Both medians come from
+    these counts, and the scores are joined back by product and quantity, so
+    no product's rows are gathered into one task."""
     rows = orders.filter(F.col("product_id").isNotNull()).select("order_id", "product_id", "quantity")
-    med = rows.groupBy("product_id").agg(F.percentile("quantity", 0.5).alias("med"))
-    with_med = rows.join(med, "product_id")
+    counts = rows.groupBy("product_id", "quantity").agg(F.count(F.lit(1)).alias("n"))
+    med = counts.groupBy("product_id").agg(F.percentile("quantity", 0.5, "n").alias("med"))
+    with_med = counts.join(med, "product_id")
     mad = (with_med.groupBy("product_id")
-           .agg(F.percentile(F.abs(F.col("quantity") - F.col("med")), 0.5).alias("mad")))
-    scored = with_med.join(mad, "product_id")
+           .agg(F.percentile(F.abs(F.col("quantity") - F.col("med")), 0.5, "n").alias("mad")))
+    scores = with_med.join(mad, "product_id").select("product_id", "quantity", "med", "mad")
+    scored = rows.join(scores, ["product_id", "quantity"])
     score = F.when(F.col("mad") != 0, (F.col("quantity") - F.col("med")) / (F.lit(1.4826) * F.col("mad")))
     return (scored.withColumn("score", score)
             .select("order_id", "product_id", "quantity", "score",

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderkpi.functions.text import mask_email, parse_decimal
+from orderkpi.functions.text import mask_email, missing_to_null, parse_decimal
 from orderkpi.operators.cleaning import (
     INPUT_ORDER,
     clean_inventory,
@@ -31,15 +31,16 @@ from orderkpi.plans.inputs import cleaned_orders
 from orderkpi.plans.kpi import KPI_TABLES
 from orderkpi.plans.quality import audit_against
 from orderkpi.plans.reports import SQL_REPORTS, monthly_revenue_report
-from orderkpi.sources.csv import read_single_csv, write_single_csv
+from orderkpi.sources.csv import read_single_csv, write_csv, write_single_csv
 from orderkpi.sources.schemas import INVENTORY_RAW_SCHEMA, ORDERS_RAW_SCHEMA, TABLE_SCHEMAS, validate_schema
 from orderkpi.sources.sinks import output_root, publish_table, write_partitioned
-from orderkpi.sources.tables import spread, table_path, try_read_table
+from orderkpi.sources.tables import table_path, try_read_table
 
 log = logging.getLogger(__name__)
 
 ORDERS_TABLE = "orders_clean"
 INVENTORY_TABLE = "inventory_clean"
+QUARANTINE_TABLE = "orders_quarantine"
 
 
 class SchemaMismatchError(ValueError):
@@ -54,8 +55,8 @@ def read_declared(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
     bad = [(r.table_name, r.column_name) for r in validate_schema(spark, tables, expected).collect() if not r.type_ok]
     if bad:
         raise SchemaMismatchError(f"missing or mistyped input columns: {bad}")
-    orders = spread(spark.read.schema(ORDERS_RAW_SCHEMA).parquet(table_path(data_dir, "orders_raw")))
-    inventory = spread(spark.read.schema(INVENTORY_RAW_SCHEMA).parquet(table_path(data_dir, "inventory_raw")))
+    orders = spark.read.schema(ORDERS_RAW_SCHEMA).parquet(table_path(data_dir, "orders_raw"))
+    inventory = spark.read.schema(INVENTORY_RAW_SCHEMA).parquet(table_path(data_dir, "inventory_raw"))
     return orders, inventory
 
 
@@ -71,6 +72,7 @@ def etl(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """The whole batch load. Returns the published cleaned orders table."""
     orders_raw, inventory_raw = read_declared(spark, data_dir)
     orders, inventory = publish_cleaned(orders_raw, inventory_raw, os.path.join(out_dir, "tables"))
+    publish_table(quarantined_rows(orders_raw), QUARANTINE_TABLE, os.path.join(out_dir, "tables", QUARANTINE_TABLE))
     for name, build in KPI_TABLES.items():
         write_single_csv(build(orders), os.path.join(out_dir, "kpi", f"{name}.csv"))
     audit = audit_against(orders_raw, orders, current_from_clean(inventory))
@@ -130,8 +132,8 @@ def quarantined_rows(raw: DataFrame) -> DataFrame:
 
     Incomplete rows are quarantined as they are. Among complete rows, the
     kept copy of each order id is the first in input order; identical lines
-    are grouped and counted first, so an order id's group is one row per
-    distinct line, and every copy beyond the kept one is emitted again with
+    are grouped and counted first, so an order id's group (ids that mean
+    "missing" are one group, as in cleaning) is one row per distinct line, and every copy beyond the kept one is emitted again with
     reason 'duplicate'. Clean rows plus quarantine rows equal the raw rows.
     """
     paired = raw.select(*QUARANTINE_COLUMNS, parse_decimal("quantity").alias("_q"),
@@ -144,14 +146,26 @@ def quarantined_rows(raw: DataFrame) -> DataFrame:
     complete = paired.filter(~missing_q & ~missing_p).select(*QUARANTINE_COLUMNS)
     ordering = F.struct(*[F.col(c) for c in INPUT_ORDER])
     lines = complete.groupBy(*QUARANTINE_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
-    first = lines.groupBy("order_id").agg(F.min(ordering).alias("first_key"))
-    joined = lines.join(first, lines["order_id"].eqNullSafe(first["order_id"])).drop(first["order_id"])
-    extra = F.col("n") - F.when(ordering == F.col("first_key"), 1).otherwise(0)
+    lines = lines.withColumn("_id", missing_to_null("order_id"))
+    order_line = F.struct(ordering, F.struct("order_id", "quantity", "unit_price"))
+    first = lines.groupBy("_id").agg(F.min(order_line).alias("first_key")).withColumnRenamed("_id", "_first_id")
+    joined = lines.join(first, F.col("_id").eqNullSafe(F.col("_first_id")))
+    extra = F.col("n") - F.when(order_line.eqNullSafe(F.col("first_key")), 1).otherwise(0)
     dupes = (joined.filter(extra > 0)
              .select(*QUARANTINE_COLUMNS, F.explode(F.array_repeat(F.lit("duplicate"), extra.cast("int"))).alias("reason")))
     return incomplete.unionByName(dupes)
 
 
+def export_cleaned_csv(orders: DataFrame, inventory: DataFrame, out_dir: str) -> DataFrame:
+    """Cleaned orders and stock as folders of headered CSV files for import
+    into other tools, replacing an earlier export; returns the orders read
+    back with their types."""
+    paths = {"orders_cleaned": orders, "inventory_cleaned": inventory}
+    for name, table in paths.items():
+        write_csv(table, os.path.join(out_dir, name))
+    return read_single_csv(orders.sparkSession, os.path.join(out_dir, "orders_cleaned"), orders.schema)
+
+
 def masked_export(orders: DataFrame) -> DataFrame:
     return orders.select("order_id", "order_date", "revenue", mask_email("contact_email").alias("masked_email"))
 
@@ -196,6 +210,11 @@ def orders_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_and_read(quarantined_rows(orders_raw(spark, data_dir)), os.path.join(root, "orders_quarantine"))
 
 
+def cleaned_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    orders_raw, inventory_raw = read_declared(spark, data_dir)
+    return export_cleaned_csv(clean_orders(orders_raw), clean_inventory(inventory_raw), output_root(spark, "cleaned_csv_export", data_dir))
+
+
 def masked_orders_export(spark: SparkSession, data_dir: str) -> DataFrame:
     root = output_root(spark, "masked_orders_export", data_dir)
     return write_and_read(masked_export(cleaned_orders(spark, data_dir, ("order_id", "order_date", "revenue", "contact_email"))),

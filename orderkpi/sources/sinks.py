@@ -8,9 +8,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# How many tasks may share the rows of one partition value when writing.
-WRITE_SALT = 8
-
 
 def output_root(spark: SparkSession, job: str, data_dir: str | None = None) -> str:
     """Default output folder of a job: under the session's warehouse folder,
@@ -33,8 +30,7 @@ def publish_table(df: DataFrame, name: str, path: str) -> DataFrame:
 def write_partitioned(df: DataFrame, path: str, column: str) -> None:
     """Write ``df`` as Parquet partitioned by ``column``, replacing only the
     partitions present in ``df`` (dynamic overwrite); other partitions stay.
-    Rows are clustered by the partition value plus a small hash salt, so a
-    task writes few partitions and a hot value is split over several tasks."""
-    salt = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.lit(WRITE_SALT))
-    (df.repartition(column, salt).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    Rows are gathered by partition value, and Spark splits large values and
+    joins small ones by their measured size."""
+    (df.hint("rebalance", F.col(column)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(column).parquet(path))
