@@ -38,7 +38,7 @@ def find_duplicates(documents: DataFrame, keep: str = "smallest", hash_bytes: in
     key = ["content", "text_sha256"] if _collide(documents, copies, hash_bytes) else ["content"]
     best = F.min("doc_id") if keep == "smallest" else F.max("doc_id")
     groups = (copies.groupBy(*key).agg(best.alias("best_id"), F.sum("copies").alias("size"))
-              .where("size > 1"))
+              .where("size > 1").checkpoint())
     alone = F.col("size").isNull()
     return (copies.join(groups, key, "left")
             .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
