@@ -47,8 +47,10 @@ def _slots(text: bytes) -> np.ndarray:
 
 def learn(documents: DataFrame) -> tuple[list[str], np.ndarray]:
     """Languages and the log-likelihood of each slot in each of them."""
-    sample = (documents.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "text", "lang")
-              .orderBy(F.xxhash64("doc_id"), "lang").select(F.col("text").cast("binary"), "lang").limit(SAMPLE_ROWS))
+    chosen = (documents.where("doc_id IS NOT NULL AND lang IS NOT NULL").select("doc_id", "lang").distinct()
+              .orderBy(F.xxhash64("doc_id"), "lang").limit(SAMPLE_ROWS))
+    sample = (documents.select("doc_id", "lang", F.col("text").cast("binary")).join(F.broadcast(chosen), ["doc_id", "lang"])
+              .select("text", "lang"))
 
     @F.arrow_udf("array<int>")
     def counted(texts: pa.Array) -> pa.Array:
