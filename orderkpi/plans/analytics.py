@@ -125,10 +125,10 @@ def robust_quantity_scores(orders: DataFrame) -> DataFrame:
     no product's rows are gathered into one task."""
     rows = orders.filter(F.col("product_id").isNotNull()).select("order_id", "product_id", "quantity")
     counts = rows.groupBy("product_id", "quantity").agg(F.count(F.lit(1)).alias("n"))
-    med = counts.groupBy("product_id").agg(F.percentile("quantity", 0.5, "n").alias("med"))
+    med = counts.groupBy("product_id").agg(F.percentile("quantity", 0.5, F.col("n")).alias("med"))
     with_med = counts.join(med, "product_id")
     mad = (with_med.groupBy("product_id")
-           .agg(F.percentile(F.abs(F.col("quantity") - F.col("med")), 0.5, "n").alias("mad")))
+           .agg(F.percentile(F.abs(F.col("quantity") - F.col("med")), 0.5, F.col("n")).alias("mad")))
     scores = with_med.join(mad, "product_id").select("product_id", "quantity", "med", "mad")
     scored = rows.join(scores, ["product_id", "quantity"])
     score = F.when(F.col("mad") != 0, (F.col("quantity") - F.col("med")) / (F.lit(1.4826) * F.col("mad")))
