@@ -9,12 +9,14 @@ available, and returns the output read back.
 from __future__ import annotations
 
 import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderkpi.functions.rounding import half_up, sum_cents
+from orderkpi.functions.rounding import exact_sum, half_up
 from orderkpi.functions.text import normalize_status
 from orderkpi.operators.cleaning import INPUT_ORDER, derive_order_columns, typed_orders
+from orderkpi.operators.dedupe import keep_first
 from orderkpi.sources.schemas import ORDERS_RAW_SCHEMA
 
 STREAM_CLEAN_COLUMNS = ("order_id", "product_id", "supplier", "warehouse", "quantity", "revenue",
@@ -48,94 +50,50 @@ def alert_candidates(raw: DataFrame, min_days: int = ALERT_DAYS) -> DataFrame:
             .select(*dict.fromkeys(list(ALERT_COLUMNS) + list(INPUT_ORDER))))
 
 
-def first_copies(candidates: DataFrame, columns: tuple[str, ...]) -> DataFrame:
-    """Streaming: the first copy (input order) of each order id, emitted in
-    the micro-batch where the id first appears and never again.
+def publish_first_copies(candidates: DataFrame, out_dir: str) -> DataFrame:
+    """Run a stream of candidate copies and return its table: the first copy
+    (input order) of each order id.
 
-    A streaming aggregation keeps, per order id in Spark's state store, the
-    first copy seen so far (``min_by`` on the input order, pre-aggregated per
-    task) together with the timestamp of the micro-batch that supplied it,
-    and the timestamp of the latest micro-batch that touched the id. In
-    update mode only ids touched by the current micro-batch are emitted; an
-    id is new exactly when both timestamps are the current batch's. Spark
-    keeps a micro-batch's timestamp in its offset log, so a replayed batch
-    emits the same rows.
+    Every micro-batch writes the first copies among its own rows to
+    ``<out_dir>/first/batch_id=N``, replacing what a replay of the same batch
+    wrote. The table picks the first copy over all batches. So it holds one row
+    per id in whatever order files arrive and however often the stream is
+    restarted, and no state grows with the number of orders.
     """
-    stamped = candidates.withColumn("_batch_ts", F.current_timestamp())
-    row = F.struct(*[F.col(c) for c in columns], F.col("_batch_ts"))
-    per_id = stamped.groupBy("order_id").agg(
-        F.min_by(row, F.struct(*[F.col(c) for c in INPUT_ORDER])).alias("_first"),
-        F.max("_batch_ts").alias("_touched"))
-    return per_id.filter(F.col("_first._batch_ts") == F.col("_touched")).select(
-        *[F.col(f"_first.{c}").alias(c) for c in columns])
-
-
-class FirstCopySink:
-    """foreachBatch sink for ``first_copies``: each micro-batch's new rows
-    go to ``<out>/first/batch_id=N``, replacing what a replay of the same
-    batch wrote, so the published table neither loses nor repeats an id. The
-    optional per-batch monthly totals are computed from the rows just
-    written."""
-
-    def __init__(self, out_dir: str, monthly: bool = False):
-        self.out_dir = out_dir
-        self.monthly = monthly
-
-    @property
-    def first_dir(self) -> str:
-        return os.path.join(self.out_dir, "first")
-
-    @property
-    def monthly_dir(self) -> str:
-        return os.path.join(self.out_dir, "monthly")
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        target = os.path.join(self.first_dir, f"batch_id={batch_id}")
-        batch.write.mode("overwrite").parquet(target)
-        if self.monthly:
-            written = batch.sparkSession.read.parquet(target)
-            (monthly_revenue_partial(written).write.mode("overwrite")
-             .parquet(os.path.join(self.monthly_dir, f"batch_id={batch_id}")))
-
-    def table(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.first_dir).drop("batch_id")
-
-
-def monthly_revenue_partial(clean: DataFrame) -> DataFrame:
-    return (clean.filter(F.col("order_yearmonth").isNotNull())
-            .groupBy(F.col("order_yearmonth").alias("month"))
-            .agg(F.count("order_id").alias("orders"), sum_cents("revenue").alias("revenue_cents")))
+    first_dir = os.path.join(out_dir, "first")
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        keep_first(batch, "order_id", INPUT_ORDER).write.mode("overwrite").parquet(
+            os.path.join(first_dir, f"batch_id={batch_id}"))
 
-def _run_sink(updates: DataFrame, sink, checkpoint: str) -> None:
-    q = (updates.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint)
+    q = (candidates.writeStream.foreachBatch(write).option("checkpointLocation", os.path.join(out_dir, "_checkpoints", "first"))
          .trigger(availableNow=True).start())
     q.awaitTermination()
+    return keep_first(candidates.sparkSession.read.parquet(first_dir).drop("batch_id"), "order_id", INPUT_ORDER)
 
 
-def run_clean_orders(spark: SparkSession, landing_dir: str, out_dir: str, monthly: bool = False) -> DataFrame:
+def run_clean_orders(spark: SparkSession, landing_dir: str, out_dir: str,
+                     files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Clean landed files into ``out_dir`` (restartable via out_dir/_checkpoints)."""
-    sink = FirstCopySink(out_dir, monthly=monthly)
-    updates = first_copies(clean_candidates(read_order_files(spark, landing_dir)), STREAM_CLEAN_COLUMNS)
-    _run_sink(updates, sink, os.path.join(out_dir, "_checkpoints", "clean"))
-    return sink.table(spark)
+    candidates = clean_candidates(read_order_files(spark, landing_dir, files_per_trigger))
+    return publish_first_copies(candidates, out_dir).select(*STREAM_CLEAN_COLUMNS)
 
 
-def run_monthly_revenue(spark: SparkSession, landing_dir: str, out_dir: str) -> DataFrame:
-    """Monthly orders and revenue of the first copies, kept up to date per
-    micro-batch as partial totals that add up."""
-    run_clean_orders(spark, landing_dir, out_dir, monthly=True)
-    parts = spark.read.parquet(os.path.join(out_dir, "monthly"))
-    return (parts.groupBy("month").agg(F.sum("orders").alias("orders"), F.sum("revenue_cents").alias("c"))
-            .select("month", "orders", half_up(F.col("c") / 100.0, 2).alias("revenue")))
+def run_monthly_revenue(spark: SparkSession, landing_dir: str, out_dir: str,
+                        files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+    """Monthly orders and revenue of the cleaned orders landed so far."""
+    clean = run_clean_orders(spark, landing_dir, out_dir, files_per_trigger)
+    return (clean.filter(F.col("order_yearmonth").isNotNull())
+            .groupBy(F.col("order_yearmonth").alias("month"))
+            .agg(F.count("order_id").alias("orders"), half_up(exact_sum("revenue"), 2).alias("revenue")))
 
 
-def run_delivery_alerts(spark: SparkSession, landing_dir: str, out_dir: str) -> DataFrame:
+def run_delivery_alerts(spark: SparkSession, landing_dir: str, out_dir: str,
+                        files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """One alert per order id, from its first qualifying copy."""
-    sink = FirstCopySink(out_dir)
-    updates = first_copies(alert_candidates(read_order_files(spark, landing_dir)), ALERT_COLUMNS)
-    _run_sink(updates, sink, os.path.join(out_dir, "_checkpoints", "alerts"))
-    return sink.table(spark).withColumnRenamed("loaded_at", "alert_loaded_at")
+    candidates = alert_candidates(read_order_files(spark, landing_dir, files_per_trigger))
+    return (publish_first_copies(candidates, out_dir).select(*ALERT_COLUMNS)
+            .withColumnRenamed("loaded_at", "alert_loaded_at"))
 
 
 def status_window_stream(raw: DataFrame, watermark: str = "1 day") -> DataFrame:
