@@ -240,17 +240,33 @@ def decode_documents(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     others = [c for c in encoded.columns if c != "ids"]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = {rank: token for token, rank in shared.value.items()}
+        tokens = _tokens(shared.value)
         for whole in batches:
             for at in range(0, len(whole), DECODED_ROWS):
                 batch = whole.slice(at, DECODED_ROWS)
-                texts = [b"".join(map(tokens.__getitem__, row.values.to_numpy().tolist())) if row.is_valid else b""
-                         for row in batch.column("ids")]
-                yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in others], pa.array(texts, pa.binary())], names=[*others, "text"])
+                yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in others], _joined_tokens(tokens, batch.column("ids"))],
+                                                 names=[*others, "text"])
 
     return encoded.select(*others, "ids").mapInArrow(decode, encoded.select(*others).schema.add("text", "binary"))
 
 
+def _tokens(ranks: dict[bytes, int]) -> pa.Array:
+    """The vocabulary's tokens, each at the place of its rank."""
+    tokens = [None] * (max(ranks.values()) + 1)
+    for token, rank in ranks.items():
+        tokens[rank] = token
+    return pa.array(tokens, pa.binary())
+
+
+def _joined_tokens(tokens: pa.Array, ids: pa.ListArray) -> pa.Array:
+    """The text of each list of ids; empty for null. Tokens taken in order lie
+    side by side in memory, so a text is a stretch of that."""
+    taken = tokens.take(ids.flatten())
+    starts = np.frombuffer(taken.buffers()[1], np.int32)[taken.offset:taken.offset + len(taken) + 1]
+    bounds = np.cumsum([0, *ids.value_lengths().fill_null(0).to_numpy()])
+    return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(starts[bounds].copy()), taken.buffers()[2]])
+
+
 def _portions(texts: pa.Array) -> Iterator[list[str]]:
     """The texts of a batch in lists of about SCAN_CHARS characters."""
     portion, size = [], 0
