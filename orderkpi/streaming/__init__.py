@@ -1,10 +1,10 @@
 """Structured Streaming versions of the order and stock jobs.
 
 Landed files are read as a file stream. Cleaning is the same built-in
-expressions as the batch jobs. Keeping the first copy of each order across
-the whole stream is a streaming aggregation whose per-id state lives in
-Spark's state store; each micro-batch's new ids are published into a folder
-of their own (a replayed batch rewrites only its own folder), so with the
-query's checkpoint a restart neither loses nor repeats rows. Daily windows use a watermark so that closed days drop out of
+expressions as the batch jobs. Each micro-batch publishes the first copies
+among its own orders into a folder of its own (a replayed batch rewrites only
+that folder), and the table picks the first copy of each order over all
+folders, so late files and restarts neither lose nor repeat an order. Daily
+windows use a watermark so that closed days drop out of
 the state store; stock alerts keep one flag per product in the state store.
 """
