@@ -1,24 +1,28 @@
 """Language-model scores from a weighted backoff automaton over words.
 
-The model is a smoothed bigram model of all training texts. Each frequent word
-is a state; its arcs are the words that often follow it, and its failure arc
-leads to the root, which knows every word of the training texts. One pass over
-a text carries the state from word to word and adds up log-probabilities.
-
-Words and pairs that make up at least ``SHARE`` of all training tokens go to
+The model is a smoothed bigram model of all training texts. Each word is a
+state; its arcs are the words that follow it, and its failure arc leads to the
+root, which knows every word of the training texts.
+
+The way through a text is a sum, so it needs no single place that knows the
+whole automaton. Each token starts out as unknown. A known word then gains the
+difference to its weight at the root and its own failure weight, and a known
+pair gains the difference between its arc and the way over the root. Gains of
+words and pairs that make up at least ``SHARE`` of all training tokens go to
 every task; there can be no more than 1 / SHARE of either, however large the
-corpus. All other words lead from the root back to the root, so their weights
-depend on no state and are added by a join with the table of word counts.
-None of them is frequent enough to make that join uneven.
+corpus. All other gains are added by a join, which none of them is frequent
+enough to make uneven. Words and pairs are known by 64-bit hashes.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+import uuid
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from math import log10
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,12 +31,10 @@ from pyspark.sql import functions as F
 from orderkpi.llm.texts import ascii_words, byte_values
 from orderkpi.session import checkpoint_dir
 
-#: Least share of the training tokens for a word or pair to be in the automaton.
+#: Least share of the training tokens for a word or pair to go to every task.
 SHARE = 2e-6
-#: Distinct words or pairs that a task counts before it passes them on.
-COUNTED = 1 << 19
-#: The token after the last word of a text, and the state before its first.
-END = b""
+#: Tokens that a task counts or looks up at once, and hashes that it remembers.
+PORTION = 1 << 19
 
 
 @dataclass
@@ -43,16 +45,19 @@ class Totals:
     distinct: int
     discount: float
 
-    def base(self, count: int) -> float:
+    def base(self, count: Column) -> Column:
         """Log-probability of a token by counts with a half added."""
-        return log10((count + 0.5) / (self.tokens + 0.5 * (self.distinct + 1)))
+        return F.log10((count + 0.5) / (self.tokens + 0.5 * (self.distinct + 1)))
+
+    def root(self, count: Column) -> Column:
+        """Log-probability of a known token at the root."""
+        return F.log10((count - self.discount) / max(1, self.tokens))
 
-    def root(self, count: int) -> float:
-        """Log-probability of a token at the root; all unknown ones share the
-        probability that the discount takes from the known ones."""
-        if not self.tokens:
-            return 0.0
-        return log10((count - self.discount if count else self.discount * self.distinct) / self.tokens)
+    def unknown(self) -> tuple[float, float]:
+        """Both log-probabilities of an unknown token; at the root, all of them
+        share the probability that the discount takes from the known ones."""
+        base = log10(0.5 / (self.tokens + 0.5 * (self.distinct + 1)))
+        return base, log10(self.discount * self.distinct / self.tokens) if self.tokens else 0.0
 
 
 def word_key(word: bytes) -> int:
@@ -61,6 +66,42 @@ def word_key(word: bytes) -> int:
     return value - (1 << 64) if value >> 63 else value
 
 
+#: The token after the last word of a text, and the state before its first.
+END = word_key(b"")
+
+
+def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Hashes of pairs of words: the first word's, rotated, with the second's."""
+    turned = first.view(np.uint64)
+    return (turned << np.uint64(1) | turned >> np.uint64(63)).view(np.int64) ^ second
+
+
+class _Keys(dict):
+    """Hashes of the words met last."""
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) >= PORTION:
+            self.clear()
+        value = self[word] = word_key(word)
+        return value
+
+
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Some rows at a time, with the hashes of all words of their ``text``, an
+    end before the first text and after each, and the tokens of each text."""
+    keys = _Keys()
+    for batch in batches:
+        start, tokens, sizes = 0, array("q", [END]), []
+        for row, text in enumerate(byte_values(batch.column("text")), 1):
+            before = len(tokens)
+            tokens.extend(map(keys.__getitem__, ascii_words(text)))
+            tokens.append(END)
+            sizes.append(len(tokens) - before)
+            if len(tokens) >= PORTION or row == batch.num_rows:
+                yield batch.slice(start, row - start), np.frombuffer(tokens, np.int64), np.array(sizes)
+                start, tokens, sizes = row, array("q", [END]), []
+
+
 def held_out(doc_id: Column) -> Column:
     """Whether a document is kept from training: a fifth of them, by id."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 1, F.lit(False))
@@ -70,90 +111,50 @@ def count_words(texts: DataFrame) -> DataFrame:
     """``word`` and its ``count`` in all texts, the end of texts included."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = Counter()
-        for batch in batches:
-            for text in byte_values(batch.column(0)):
-                counts.update(ascii_words(text))
-                counts[END] += 1
-                if len(counts) >= COUNTED:
-                    yield _table(counts, pa.binary())
-                    counts.clear()
-        yield _table(counts, pa.binary())
-
-    return (texts.select(F.col("text").cast("binary")).mapInArrow(counted, "item binary, count long")
-            .groupBy(F.col("item").alias("word")).agg(F.sum("count").alias("count")))
-
-
-def count_pairs(texts: DataFrame, words: dict[bytes, int]) -> DataFrame:
-    """How often two of ``words`` follow each other: ``pair`` is the first
-    word's number times the size of ``words`` plus the second one's."""
-    size = len(words)
-    shared = texts.sparkSession.sparkContext.broadcast(words)
+        for _, tokens, _ in _portions(batches):
+            words, counts = np.unique(tokens[1:], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(counts)], names=["word", "count"])
+
+    return (texts.select(F.col("text").cast("binary")).mapInArrow(counted, "word long, count long")
+            .groupBy("word").agg(F.sum("count").alias("count")))
+
+
+def count_pairs(texts: DataFrame) -> DataFrame:
+    """How often the word ``second`` follows the word ``first``."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number, counts = shared.value.get, Counter()
-        for batch in batches:
-            for text in byte_values(batch.column(0)):
-                row = [number(word) for word in (END, *ascii_words(text), END)]
-                counts.update([a * size + b for a, b in zip(row, row[1:]) if a is not None and b is not None])
-                if len(counts) >= COUNTED:
-                    yield _table(counts, pa.int64())
-                    counts.clear()
-        yield _table(counts, pa.int64())
-
-    return (texts.select(F.col("text").cast("binary")).mapInArrow(counted, "item long, count long")
-            .groupBy(F.col("item").alias("pair")).agg(F.sum("count").alias("count")))
-
-
-def _table(counts: Counter, kind: pa.DataType) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(list(counts), kind), pa.array(list(counts.values()), pa.int64())],
-                                      names=["item", "count"])
-
-
-class State:
-    """Arcs to the next words and the weight of the failure arc. An arc has
-    its log-probability, the word's base log-probability and the next state."""
-
-    __slots__ = ("arcs", "failure")
-
-    def __init__(self):
-        self.arcs, self.failure = {}, 0.0
-
-
-def build_automaton(totals: Totals, words: dict[bytes, int], pairs: dict[tuple[bytes, bytes], int]) -> tuple[State, State]:
-    """The root and the state before a text's first word."""
-    root, states = State(), {word: State() for word in words}
-    for word, count in words.items():
-        root.arcs[word] = (totals.root(count), totals.base(count), states[word])
-    kept = dict.fromkeys(words, 0.0)
-    for (first, second), count in pairs.items():
-        chance = (count - totals.discount) / words[first]
-        kept[first] += chance
-        states[first].arcs[second] = (log10(chance), *root.arcs[second][1:])
-    for word, state in states.items():
-        reached = sum(10 ** root.arcs[second][0] for second in state.arcs)
-        state.failure = log10(max(1 - kept[word], 1e-9) / max(1 - reached, 1e-9))
-    return root, states.get(END, root)
-
-
-def traverse(text: bytes, root: State, start: State) -> tuple[int, float, float, Counter]:
-    """Known tokens, score and base score on the way through a text, and the
-    words whose weights are still to be added."""
-    state, score, base, rare, steps = start, 0.0, 0.0, [], 0
-    for word in (*ascii_words(text), END):
-        arc = state.arcs.get(word)
-        if arc is None:
-            score += state.failure
-            arc = root.arcs.get(word)
-            if arc is None:
-                rare.append(word)
-                state = root
-                continue
-        weight, plain, state = arc
-        score += weight
-        base += plain
-        steps += 1
-    return steps, score, base, Counter(rare)
+        for _, tokens, _ in _portions(batches):
+            first, second = tokens[:-1], tokens[1:]
+            _, places, counts = np.unique(pair_keys(first, second), return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(first[places]), pa.array(second[places]), pa.array(counts)],
+                                             names=["first", "second", "count"])
+
+    return (texts.select(F.col("text").cast("binary")).mapInArrow(counted, "first long, second long, count long")
+            .groupBy("first", "second").agg(F.sum("count").alias("count")))
+
+
+def find_gains(arcs: DataFrame, totals: Totals) -> DataFrame:
+    """What each word and pair adds to the scores of a text that has it:
+    ``key``, its ``count`` in training, ``known`` tokens, ``base``, ``score``.
+
+    ``arcs`` has all pairs with their counts and the ``second_count`` of the
+    second word. Each word's failure weight comes from all its arcs.
+    """
+    lost = totals.discount * F.count("*")
+    left = F.greatest(lost / F.sum("count"), F.lit(1e-9))
+    reachable = F.greatest(1 - (F.sum("second_count") - lost) / max(1, totals.tokens), F.lit(1e-9))
+    states = (arcs.groupBy("first").agg(F.sum("count").alias("first_count"), F.log10(left / reachable).alias("failure"))
+              .checkpoint())
+    base, root = totals.unknown()
+    count = F.col("first_count")
+    words = states.select(F.col("first").alias("key"), count.alias("count"), F.lit(1).alias("known"),
+                          (totals.base(count) - base).alias("base"), (totals.root(count) + F.col("failure") - root).alias("score"))
+    turned = F.shiftleft("first", 1).bitwiseOR(F.shiftrightunsigned("first", 63))
+    arc = F.log10((F.col("count") - totals.discount) / count)
+    pairs = arcs.join(states, "first").select(
+        turned.bitwiseXOR(F.col("second")).alias("key"), "count", F.lit(0).alias("known"), F.lit(0.0).alias("base"),
+        (arc - F.col("failure") - totals.root(F.col("second_count"))).alias("score"))
+    return words.unionByName(pairs)
 
 
 def score_documents(documents: DataFrame) -> DataFrame:
@@ -163,68 +164,59 @@ def score_documents(documents: DataFrame) -> DataFrame:
     The model learns from all documents that aren't held out. A null text
     counts as empty. Without training texts both scores are zero.
     """
-    checkpoint_dir(documents.sparkSession)
+    spark = documents.sparkSession
+    folder = f"{checkpoint_dir(spark)}/pairs-{uuid.uuid4()}"
     training = documents.where(~held_out(F.col("doc_id")))
     counts = count_words(training).checkpoint()
     row = counts.agg(F.sum("count"), F.count("*"), F.count_if(F.col("count") == 1), F.count_if(F.col("count") == 2)).first()
     totals = Totals(row[0] or 0, row[1], min(0.95, max(0.05, row[2] / max(1, row[2] + 2 * row[3]))))
-    least = SHARE * totals.tokens
-    often = counts.where((F.col("count") >= least) | (F.col("word") == F.lit(END))).toArrow()
-    words = dict(zip(often["word"].to_pylist(), often["count"].to_pylist()))
-    names = list(words)
-    often = count_pairs(training, {word: i for i, word in enumerate(names)}).where(F.col("count") >= least).toArrow()
-    pairs = {(names[pair // len(names)], names[pair % len(names)]): count
-             for pair, count in zip(often["pair"].to_pylist(), often["count"].to_pylist())}
-    return _add_up(_traversed(documents, totals, words, pairs), counts, totals, least)
-
-
-def _traversed(documents: DataFrame, totals: Totals, words: dict, pairs: dict) -> DataFrame:
-    """For each row one record of what the automaton gives and one for each
-    rare word, under the row's id and a hash of its text. That hash also takes
-    the place of a word in the first record, so that those records spread."""
-    shared = documents.sparkSession.sparkContext.broadcast((totals, words, pairs))
-    schema = pa.schema([("doc_id", pa.int64()), ("text_key", pa.int64()), ("word_key", pa.int64()), ("times", pa.int64()),
-                        ("steps", pa.int64()), ("score", pa.float64()), ("base", pa.float64())])
+    seconds = counts.select(F.col("word").alias("second"), F.col("count").alias("second_count"))
+    count_pairs(training).join(seconds, "second").write.parquet(folder)
+    gains = find_gains(spark.read.parquet(folder), totals)
+    often = F.col("count") >= SHARE * totals.tokens
+    return _add_up(_looked_up(documents, totals, gains.where(often).toArrow()), gains.where(~often), totals)
+
+
+def _looked_up(documents: DataFrame, totals: Totals, often: pa.Table) -> DataFrame:
+    """For each row one record of what is known in every task (``whole``) and
+    one for each word and pair that isn't, all under a hash of the row's id
+    and text. That hash is also the ``key`` of the first record, so that those
+    records spread."""
+    often = often.sort_by("key")
+    last = np.iinfo(np.int64).max
+    table = [np.append(often[name].to_numpy(), end) for name, end in (("key", last), ("known", 0), ("base", 0.0), ("score", 0.0))]
+    shared = documents.sparkSession.sparkContext.broadcast(table)
+    base, root = totals.unknown()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        root, start = build_automaton(*shared.value)
-        for batch in batches:
-            columns = [[] for _ in schema]
-            for doc_id, text in zip(batch.column(0).to_pylist(), byte_values(batch.column(1))):
-                steps, score, base, rare = traverse(text, root, start)
-                size = len(rare)
-                columns[0] += [doc_id] * (size + 1)
-                columns[1] += [word_key(text)] * (size + 1)
-                columns[2] += [word_key(text), *map(word_key, rare)]
-                columns[3] += [1, *rare.values()]
-                columns[4] += [steps, *[None] * size]
-                columns[5] += [score, *[None] * size]
-                columns[6] += [base, *[None] * size]
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+        known_keys, *gains = shared.value
+        for rows, tokens, sizes in _portions(batches):
+            docs = np.array([word_key(b"%s %s" % (str(doc_id).encode(), text)) for doc_id, text in
+                             zip(rows.column("doc_id").to_pylist(), byte_values(rows.column("text")))], np.int64)
+            keys = np.concatenate([tokens[1:], pair_keys(tokens[:-1], tokens[1:])])
+            owners = np.tile(np.repeat(np.arange(len(sizes)), sizes), 2)
+            places = np.searchsorted(known_keys, keys)
+            found = known_keys[places] == keys
+            known, plain, score = (np.bincount(owners[found], gain[places[found]], len(sizes)) for gain in gains)
+            whole = pa.StructArray.from_arrays(
+                [rows.column("doc_id"), pa.array(sizes), pa.array(known.astype(np.int64)), pa.array(plain + sizes * base),
+                 pa.array(score + sizes * root)], ["doc_id", "tokens", "known", "base", "score"])
+            yield pa.RecordBatch.from_arrays([pa.array(docs), pa.array(docs), whole], names=["doc", "key", "whole"])
+            rest = ~found
+            yield pa.RecordBatch.from_arrays([pa.array(docs[owners[rest]]), pa.array(keys[rest]), pa.nulls(int(rest.sum()), whole.type)],
+                                             names=["doc", "key", "whole"])
 
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(
-        run, "doc_id long, text_key long, word_key long, times long, steps long, score double, base double")
-
-
-def _add_up(parts: DataFrame, counts: DataFrame, totals: Totals, least: float) -> DataFrame:
-    """Add the weights of rare words and sum each document's records. Rows
-    that repeat id and text are summed together and then told apart again."""
-
-    @F.arrow_udf("long")
-    def keys(words: pa.Array) -> pa.Array:
-        return pa.array([word_key(word) for word in byte_values(words)], pa.int64())
-
-    rare = counts.where(F.col("count") < least).select(keys("word").alias("word_key"), "count")
-    count, whole = F.coalesce("count", F.lit(0)), F.col("steps").isNotNull()
-    smoothing = totals.tokens + 0.5 * (totals.distinct + 1)
-    weight = F.when(count > 0, F.log10((count - totals.discount) / max(1, totals.tokens))).otherwise(totals.root(0))
-    summed = (parts.join(rare, "word_key", "left")
-              .select("doc_id", "text_key", whole.cast("int").alias("rows"),
-                      F.when(whole, F.col("steps")).otherwise(F.col("times")).alias("tokens"),
-                      F.when(whole, F.col("steps")).when(count > 0, F.col("times")).otherwise(0).alias("known"),
-                      F.when(whole, F.col("base")).otherwise(F.col("times") * F.log10((count + 0.5) / smoothing)).alias("base"),
-                      F.when(whole, F.col("score")).otherwise(F.col("times") * weight).alias("score"))
-              .groupBy("doc_id", "text_key").agg(*[F.sum(c).alias(c) for c in ("rows", "tokens", "known", "base", "score")]))
+        run, "doc long, key long, whole struct<doc_id: long, tokens: long, known: long, base: double, score: double>")
+
+
+def _add_up(parts: DataFrame, gains: DataFrame, totals: Totals) -> DataFrame:
+    """Add the other gains and sum each document's records. Rows that repeat id
+    and text are summed together and then told apart again."""
+    total = lambda name: F.sum(F.coalesce(F.col(f"whole.{name}"), F.col(name), F.lit(0))).alias(name)
+    summed = (parts.join(gains.drop("count"), "key", "left").groupBy("doc")
+              .agg(F.max("whole.doc_id").alias("doc_id"), F.count("whole").alias("rows"), F.sum("whole.tokens").alias("tokens"),
+                   *map(total, ("known", "base", "score"))))
     each = lambda name: F.col(name) / F.col("rows")
     return (summed.withColumn("row", F.explode(F.sequence(F.lit(1), F.col("rows").cast("int"))))
             .select("doc_id", held_out(F.col("doc_id")).alias("held_out"), each("tokens").cast("long").alias("n_tokens"),

@@ -6,8 +6,10 @@ nulls, repeated rows, no text and columns whose names operators use inside.
 
 from __future__ import annotations
 
+import math
 import os
 import random
+from collections import Counter, defaultdict
 
 import pytest
 import tiktoken
@@ -123,6 +125,37 @@ def test_model_scores_held_out_texts_above_plain_counts(spark, odd, empty):
     assert backoff_lm.score_documents(odd).count() == 8 and backoff_lm.score_documents(empty).count() == 0
 
 
+def test_rare_pairs_count_as_much_as_frequent_ones(spark, monkeypatch):
+    monkeypatch.setattr(backoff_lm, "SHARE", 0.02)
+    rng = random.Random(6)
+    texts = {i: [f"w{int(rng.paretovariate(0.7))}" for _ in range(rng.randrange(30))] for i in range(300)}
+    rows = backoff_lm.score_documents(documents(spark, [(i, " ".join(t), "a") for i, t in texts.items()])).collect()
+    held = {r.doc_id for r in rows if r.held_out}
+    paths = {i: ["", *t, ""] for i, t in texts.items()}
+    pairs = Counter(pair for i, path in paths.items() if i not in held for pair in zip(path, path[1:]))
+    words, followers = Counter(), defaultdict(set)
+    for (first, second), count in pairs.items():
+        words[second] += count
+        followers[first].add(second)
+    once, twice, tokens = *(list(words.values()).count(n) for n in (1, 2)), words.total()
+    discount = min(0.95, max(0.05, once / (once + 2 * twice)))
+    root = lambda word: (words[word] - discount if words[word] else discount * len(words)) / tokens
+
+    def chance(first, second):
+        if pairs[first, second]:
+            return (pairs[first, second] - discount) / words[first]
+        if not words[first]:
+            return root(second)
+        return discount * len(followers[first]) / words[first] / (1 - sum(map(root, followers[first]))) * root(second)
+
+    assert held and len(rows) == 300
+    for row in rows:
+        path = paths[row.doc_id]
+        assert row.score == pytest.approx(sum(math.log10(chance(*pair)) for pair in zip(path, path[1:])))
+        assert row.base_score == pytest.approx(sum(math.log10((words[w] + 0.5) / (tokens + 0.5 * (len(words) + 1))) for w in path[1:]))
+        assert (row.n_tokens, row.n_known) == (len(path) - 1, sum(words[w] > 0 for w in path[1:]))
+
+
 def test_quality_is_learned_and_holds_for_held_out_texts(spark, odd):
     rng = random.Random(4)
     good = lambda: " ".join(rng.choice(["the", "house", "is", "red.", "we", "go"]) for _ in range(40))
