@@ -166,6 +166,32 @@ def test_quality_is_learned_and_holds_for_held_out_texts(spark, odd):
     assert quality_trees.score_documents(odd, labels.limit(0)).where("score = 0.5").count() == 8
 
 
+def test_licences_are_found_inside_sentences_and_over_paragraphs(spark):
+    mit = """Copyright (c) 2020 A. Writer\n\nPermission is hereby granted, free of charge, to any person obtaining a copy
+        of this software and associated documentation files (the "Software"), to deal\nin the Software without restriction, including
+        without limitation the rights\nto use, copy, modify, merge, publish, distribute, sublicense, and/or sell\ncopies of the Software,
+        and to permit persons to whom the Software is\nfurnished to do so, subject to the following conditions:\n\nThe above copyright
+        notice and this permission notice shall be included in all\ncopies or substantial portions of the Software."""
+    bsd = """Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following
+        conditions are met:\n\n* Redistributions of source code must retain the above copyright notice, this\n  list of conditions and
+        the following disclaimer.\n\n* Redistributions in binary form must reproduce the above copyright notice,\n  this list of conditions
+        and the following disclaimer in the documentation\n  and/or other materials provided with the distribution."""
+    gpl = """# This program is free software; you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as
+        # published by the Free Software Foundation; either version 2 of the License, or\n# (at your option) any later version.\n#
+        # This program is distributed in the hope that it will be useful,\n# but WITHOUT ANY WARRANTY; without even the implied warranty of
+        # MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the\n# GNU General Public License for more details."""
+    sentence = "The code in this post is released under the MIT License."
+    names = """\n\n* Neither the name of the Writers nor the names of any contributors may be used to endorse or promote products\n  derived
+        from this software without specific prior written permission."""
+    texts = [mit, bsd, gpl, sentence, f"{gpl}\nimport os\n{sentence}", "Permission is granted to copy the software.", "İ " + sentence,
+             bsd + names]
+    found = {r.doc_id: {n.licence: n.sentence for n in r.notices} for r in
+             licence_scan.find_licences(documents(spark, [(i, text, "a") for i, text in enumerate(texts)])).collect()}
+    assert [set(found[i]) for i in range(8)] == [
+        {"MIT"}, {"BSD-2-Clause"}, {"GPL-2.0"}, {"MIT"}, {"GPL-2.0", "MIT"}, set(), {"MIT"}, {"BSD-3-Clause"}]
+    assert found[3]["MIT"] == found[6]["MIT"] == "released under the MIT License"
+
+
 def test_licences_and_languages(spark, odd, empty):
     texts = documents(spark, [(1, "Some text.\nLicensed under the apache licence, version 2.0", "a"), (2, "Released under the MIT License.", "a"),
                               (3, None, "a"), (4, "A licence to read", "a")])
