@@ -1,6 +1,7 @@
 """Sketches of document versions whose difference can be read back.
 
-A text's paragraphs are hashed, long ones in stretches of ``WORDS`` words. An
+A text's paragraphs are hashed in short stretches of at most ``WORDS`` words, so
+that texts which share a few lines or half a paragraph share digests. An
 invertible Bloom lookup sketch holds in each cell the number of digests put
 there, and the exclusive or of these and of their check values. Subtracting
 two sketches cancels what both texts share. A cell left with a single digest
@@ -8,8 +9,8 @@ gives it away; taking that digest out of its other cells uncovers more, until
 all that differs is known. Where peeling stops early, sketches of twice the
 size are tried.
 
-Digests are dealt by value to small tables of about ``TABLE_DIGESTS`` each, so
-the work grows with the length of the texts. All of it is column expressions.
+Digests are dealt by value, first to groups and then to small tables of about
+``TABLE_DIGESTS`` each, so long texts need no large table. All of it is column expressions.
 """
 
 from __future__ import annotations
@@ -17,8 +18,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Most words of a paragraph under one digest.
-WORDS = 48
+#: Most words of a paragraph under one digest, and the characters from which on
+#: a word counts as several: scripts without spaces have lines of a single word.
+WORDS, WORD_CHARS = 8, 12
 #: Digests of both texts that share a table, on average.
 TABLE_DIGESTS = 8
 #: Cells of a table at the first attempt and after each failure.
@@ -32,8 +34,8 @@ ROUNDS = 5
 
 
 def digests(text: Column) -> Column:
-    """The distinct paragraph digests of a text; none for null or no text."""
-    stretch = rf"(?:[^ \n]* ){{0,{WORDS - 1}}}[^ \n]*\n?"
+    """The distinct digests of a text's stretches; none for null or no text."""
+    stretch = rf"(?:[^ \n]{{1,{WORD_CHARS}}} ?| ){{1,{WORDS}}}\n?|\n"
     found = F.filter(F.regexp_extract_all(text, F.lit(stretch), F.lit(0)), lambda piece: piece != "")
     return F.coalesce(F.array_distinct(F.transform(found, lambda piece: F.xxhash64(piece))), F.array().cast("array<bigint>"))
 
@@ -51,10 +53,16 @@ def fingerprint(paragraphs: Column) -> Column:
 def difference(first: Column, second: Column) -> Column:
     """The digests in only one of two texts: an array of ``key`` and ``n``,
     which is 1 for the first text and -1 for the second."""
-    count = F.greatest(F.lit(1), F.ceil((F.size(first) + F.size(second)) / TABLE_DIGESTS).cast("int"))
-    own = lambda keys, number: F.filter(keys, lambda key: F.pmod(key, count) == number)
-    tables = F.transform(F.sequence(F.lit(0), count - 1),
-                         lambda number: F.struct(own(first, number).alias("first"), own(second, number).alias("second")))
+    groups = F.greatest(F.lit(1), F.ceil(F.sqrt((F.size(first) + F.size(second)) / TABLE_DIGESTS)).cast("int"))
+
+    def dealt(both: Column, count: Column, place) -> Column:
+        own = lambda keys, number: F.filter(keys, lambda key: F.pmod(place(key), count) == number)
+        return F.transform(F.sequence(F.lit(0), count - 1), lambda number: F.struct(
+            own(both["first"], number).alias("first"), own(both["second"], number).alias("second")))
+
+    tables = _let(groups, lambda count: F.flatten(F.transform(
+        dealt(F.struct(first.alias("first"), second.alias("second")), count, lambda key: key),
+        lambda group: dealt(group, count, lambda key: F.shiftright(key, 32)))))
 
     def resolve(table: Column) -> Column:
         attempts = [_peel(_sketch(table["first"], table["second"], cells), cells) for cells in CELLS]

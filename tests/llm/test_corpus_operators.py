@@ -116,6 +116,16 @@ def test_sketches_give_back_the_exact_difference(spark):
         assert {e.key for e in row.apart if e.n == -1} == set(row.b) - set(row.a)
 
 
+def test_texts_that_share_half_a_line_are_alike(spark):
+    words, signs = [f"word{i}" for i in range(80)], [chr(0x4E00 + i) for i in range(800)]
+    rows = [(" ".join(words[:40]), " ".join(words[:20] + words[40:60])), ("".join(signs[:400]), "".join(signs[:200] + signs[400:600])),
+            (" ".join(words[:40]), " ".join(words[40:]))]
+    table = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "id long, a string, b string")
+    alike = version_sketch.likeness(version_sketch.digests(F.col("a")), version_sketch.digests(F.col("b")))
+    found = {r.id: r.alike for r in table.select("id", alike.alias("alike")).collect()}
+    assert found[0] > 0.2 and found[1] > 0.2 and found[2] == 0
+
+
 def test_model_scores_held_out_texts_above_plain_counts(spark, odd, empty):
     rng = random.Random(2)
     words = [f"w{i}" for i in range(50)]
