@@ -64,16 +64,16 @@ class Encoder:
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text."""
         pieces = [PIECES.findall(text) for text in texts]
-        new = set().union(*pieces) - self.known.keys()
+        met = set().union(*pieces)
+        new = [piece for piece in met if piece not in self.known]
         self.chars += sum(map(len, new))
         if self.chars > KNOWN_CHARS:
             self.known.clear()
-            new = set().union(*pieces)
-            self.chars = sum(map(len, new))
+            new, self.chars = list(met), sum(map(len, met))
         self._learn(new)
         return [np.frombuffer(b"".join(map(self.known.__getitem__, row)), "<u4") for row in pieces]
 
-    def _learn(self, new: set[str]) -> None:
+    def _learn(self, new: list[str]) -> None:
         """Encode words together, a line each, and white space piece by piece."""
         words = [piece for piece in new if not piece.isspace()]
         (line_end,), *spaces = self._ids(["\n", *(blank := [piece for piece in new if piece.isspace()])])
