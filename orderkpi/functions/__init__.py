@@ -1,7 +1,6 @@
 """Column expressions shared by every job."""
 
 from orderkpi.functions.rounding import (
-    cents,
     exact_avg,
     exact_mean,
     exact_sum,
@@ -27,7 +26,6 @@ __all__ = [
     "MISSING_TOKENS",
     "PLACEHOLDER_EMAIL",
     "buyer_key",
-    "cents",
     "email_domain",
     "exact_avg",
     "exact_mean",

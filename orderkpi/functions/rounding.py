@@ -32,30 +32,25 @@ def half_up(c: Column | str, places: int) -> Column:
     return F.round(_col(c).cast("double") * scale, 0) / scale + F.lit(0.0)
 
 
-def cents(c: Column | str) -> Column:
-    """A money value already rounded to cents, as an exact count of cents."""
-    return F.round(_col(c) * 100.0, 0).cast("long")
-
-
 def sum_cents(c: Column | str) -> Column:
-    """Exact sum of a cents column (an aggregate), as a long."""
-    return F.sum(cents(c))
+    """Sum of a money column in whole cents (an aggregate), as a double."""
+    return _sum_scaled(c, 100.0)
 
 
 def exact_sum(c: Column | str) -> Column:
     """Exact sum of a money column (an aggregate), returned as a double."""
-    return _sum_scaled(c, 100.0)
+    return sum_cents(c) / 100.0
 
 
 def _sum_scaled(c: Column | str, factor: float) -> Column:
-    """Sum of scaled integers, scaled back. Values of a hundred billion and
-    more after scaling are summed as doubles, so that one absurd row can't
-    overflow the 64-bit sum of all others."""
+    """Sum of a column times ``factor``, each value rounded to a whole number.
+    Values of a hundred billion and more then are summed as doubles, so that
+    one absurd row can't overflow the 64-bit sum of all others."""
     scaled = F.round(_col(c) * factor, 0)
     usual = F.abs(scaled) < 1e11
     whole = F.sum(F.when(usual, scaled.cast("long"))).cast("double")
     absurd = F.sum(F.when(~usual, scaled))
-    return F.coalesce(whole + absurd, whole, absurd) / F.lit(factor)
+    return F.coalesce(whole + absurd, whole, absurd)
 
 
 def exact_avg(c: Column | str) -> Column:
@@ -73,4 +68,4 @@ def exact_mean(c: Column | str, scale: int) -> Column:
     aggregate): the values are summed as scaled integers, so the result does
     not depend on the order in which partitions are added."""
     factor = float(10**scale)
-    return _sum_scaled(c, factor) / F.count(_col(c))
+    return _sum_scaled(c, factor) / F.lit(factor) / F.count(_col(c))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderkpi.functions.rounding import cents, exact_sum, half_up, pct, sum_cents
+from orderkpi.functions.rounding import exact_sum, half_up, pct, sum_cents
 from orderkpi.functions.text import buyer_key, email_domain
 from orderkpi.operators.cleaning import with_clean_tables_sql as _with_clean
 from orderkpi.operators.ordering import running_totals
@@ -324,7 +324,7 @@ def revenue_as_of(orders_with_lineage: DataFrame, delays=AS_OF_DELAYS) -> DataFr
     load_day = F.to_date("loaded_at")
     per = dated.groupBy(F.col("order_yearmonth").alias("month")).agg(
         sum_cents("revenue").alias("final_c"),
-        *[F.sum(F.when(load_day <= F.date_add(month_end, d), cents("revenue")).otherwise(0)).alias(f"d{d}")
+        *[F.coalesce(sum_cents(F.when(load_day <= F.date_add(month_end, d), F.col("revenue"))), F.lit(0.0)).alias(f"d{d}")
           for d in delays])
     stacked = per.select("month", "final_c", F.explode(F.array(*[
         F.struct(F.lit(d).alias("delay_days"), F.col(f"d{d}").alias("as_of_c")) for d in delays])).alias("x"))
@@ -346,7 +346,7 @@ def smoothed_category_revenue(orders: DataFrame, alpha: float = SMOOTHING_ALPHA)
         F.to_date(F.min("month"), "yyyy-MM").alias("lo"), F.to_date(F.max("month"), "yyyy-MM").alias("hi"))
     months = F.transform(F.sequence("lo", "hi", F.expr("interval 1 month")), lambda d: F.date_format(d, "yyyy-MM"))
     series = per_cat.select("category", F.transform(months, lambda mo: F.struct(
-        mo.alias("month"), (F.coalesce(F.element_at("by_month", mo), F.lit(0)) / 100.0).alias("revenue"))).alias("s"))
+        mo.alias("month"), (F.coalesce(F.element_at("by_month", mo), F.lit(0.0)) / 100.0).alias("revenue"))).alias("s"))
     empty = F.array().cast("array<struct<month:string,revenue:double,smoothed:double,forecast_next:double>>")
 
     def step(acc, x):

@@ -1,174 +1,147 @@
-"""Restartable, file-by-file loads.
-
-Both jobs take landed order files in batches, in load order, and keep a
-ledger of completed files next to their output. A batch's output is written
-first, under a folder of its own, and only then are its files recorded in
-the ledger; readers only see output of recorded batches. A stop at any point
-therefore loses nothing and repeats nothing: on restart, recorded files are
-skipped and an unrecorded batch is simply written again.
-
-* append_files: lands raw lines into a raw table, each (file, line) once.
-* upsert_files: keeps a current-state table of orders where the latest
-  complete copy of an order wins; each batch is one aggregation that merges
-  the batch into the previous state.
+"""Restartable loads of landed order files, batch by batch.
+
+* load_lines: lands raw lines into a raw table, each (file, line) once.
+* upsert: keeps the latest complete copy of each order.
+* extend_history: keeps every version of each order with its validity times.
+
+A batch is any set of whole files; files that a table already has are skipped,
+so batches can be offered again after a stop. See ``sources.batches``.
 """
 
 from __future__ import annotations
 
-import hashlib
-import os
-from collections.abc import Iterable, Sequence
-
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from orderkpi.operators.cleaning import INPUT_ORDER, derive_order_columns, typed_orders
+from orderkpi.operators.cleaning import INPUT_ORDER, complete_orders, derive_order_columns, typed_orders
+from orderkpi.plans.inputs import orders_raw
+from orderkpi.sources.batches import AppendedTable, BucketedTable
 from orderkpi.sources.schemas import ORDERS_RAW_SCHEMA
+from orderkpi.sources.sinks import output_root
 
-LEDGER_SCHEMA = "source_file string, batch string"
-BATCH_FILES = 200
+ORDER_KEY = "struct<loaded_at: timestamp_ntz, source_file: string, line_no: long>"
 
 
-def _batch_key(files: Sequence[str]) -> str:
-    return hashlib.sha1("\n".join(sorted(files)).encode()).hexdigest()[:16]
+def by_load_quarter(raw: DataFrame) -> list[DataFrame]:
+    """The rows of ``raw`` in batches, one per calendar quarter in which files
+    were loaded. The condition on the load time reaches the scan."""
+    quarter = F.trunc(F.to_date("loaded_at"), "quarter")
+    starts = sorted(row[0] for row in raw.select(quarter).distinct().collect())
+    at = lambda day: F.lit(str(day)).cast("timestamp_ntz")
+    return [raw.where((F.col("loaded_at") >= at(start)) & (F.col("loaded_at") < at(start) + F.expr("interval 3 months")))
+            for start in starts]
 
 
-def _ledger(spark: SparkSession, root: str) -> DataFrame:
-    path = os.path.join(root, "_ledger")
-    try:
-        ledger = spark.read.schema(LEDGER_SCHEMA).parquet(path)
-        ledger.schema
-        return ledger
-    except AnalysisException:
-        return spark.createDataFrame([], LEDGER_SCHEMA)
+# ------------------------------------------------------------ raw landing
 
+def raw_lines(spark: SparkSession, root: str) -> AppendedTable:
+    """The raw table at ``root``."""
+    return AppendedTable(spark, root, ORDERS_RAW_SCHEMA)
 
-def completed_files(spark: SparkSession, root: str) -> set[str]:
-    """Files already recorded in the ledger (one row per landed file)."""
-    return {r.source_file for r in _ledger(spark, root).select("source_file").distinct().collect()}
 
+def load_lines(raw: DataFrame, root: str) -> None:
+    """Land the lines of new files; lines loaded twice are kept once."""
+    raw_lines(raw.sparkSession, root).add(raw.dropDuplicates(["source_file", "line_no"]))
 
-def _record(spark: SparkSession, root: str, files: Sequence[str], batch: str) -> None:
-    spark.createDataFrame([(f, batch) for f in files], LEDGER_SCHEMA).write.mode("append").parquet(
-        os.path.join(root, "_ledger"))
 
+# ---------------------------------------------------------------- upserts
 
-def file_batches(raw: DataFrame, size: int = BATCH_FILES) -> list[list[str]]:
-    """Landed files in load order (loaded_at, then name), in batches.
-    Only the file list, one row per file, reaches the driver."""
-    files = raw.groupBy("source_file").agg(F.min("loaded_at").alias("t")).orderBy("t", "source_file")
-    names = [r.source_file for r in files.collect()]
-    return [names[i:i + size] for i in range(0, len(names), size)]
+UPSERT_COLUMNS = ("order_id", "status", "quantity", "unit_price", "discount", "revenue", "actual_delivery_days",
+                  "delivery_variance", "is_late", "copies", "last_source_file", "last_loaded_at")
+LATEST = ("status", "quantity", "unit_price", "discount", "revenue", "actual_delivery_days", "delivery_variance", "is_late")
+STATE_SCHEMA = (f"order_id string, copies long, ord {ORDER_KEY}, latest struct<status: string, quantity: double, unit_price: double, "
+                "discount: double, revenue: double, actual_delivery_days: long, delivery_variance: long, is_late: int>")
 
 
-# ------------------------------------------------------------ raw landing
+def current_orders(spark: SparkSession, root: str) -> BucketedTable:
+    """The state that ``upsert`` keeps at ``root``: per order id its number of
+    copies and, if it has any, the latest complete one."""
+    return BucketedTable(spark, root, STATE_SCHEMA, "order_id")
 
-def append_files(raw: DataFrame, files: Sequence[str], root: str) -> None:
-    """Land the lines of ``files`` (rows of ``raw``) into the raw table at
-    ``root``, skipping files already recorded; lines loaded twice (same file
-    and line) are kept once."""
-    spark = raw.sparkSession
-    done = completed_files(spark, root)
-    todo = [f for f in files if f not in done]
-    if not todo:
-        return
-    batch = _batch_key(todo)
-    lines = raw.filter(F.col("source_file").isin(todo)).dropDuplicates(["source_file", "line_no"])
-    lines.write.mode("overwrite").parquet(os.path.join(root, "batches", f"batch={batch}"))
-    _record(spark, root, todo, batch)
 
+def upsert(raw: DataFrame, root: str) -> None:
+    """Merge the copies in new files: copies add up, and the complete copy
+    latest in input order wins."""
+    def merge(state: DataFrame, rows: DataFrame) -> DataFrame:
+        complete = F.col("quantity").isNotNull() & F.col("unit_price").isNotNull()
+        copies = rows.select("order_id", F.lit(1).cast("long").alias("copies"), F.when(complete, F.struct(*INPUT_ORDER)).alias("ord"),
+                             F.when(complete, F.struct(*LATEST)).alias("latest"))
+        return state.unionByName(copies).groupBy("order_id").agg(
+            F.sum("copies").alias("copies"), F.max("ord").alias("ord"), F.max_by("latest", "ord").alias("latest"))
 
-def landed_table(spark: SparkSession, root: str) -> DataFrame:
-    """The raw table: lines of recorded batches only."""
-    committed = _ledger(spark, root).select("batch").distinct()
-    schema = T.StructType(ORDERS_RAW_SCHEMA.fields + [T.StructField("batch", T.StringType())])
-    data = spark.read.schema(schema).parquet(os.path.join(root, "batches"))
-    return data.join(committed, "batch", "left_semi").drop("batch")
+    typed = derive_order_columns(typed_orders(raw)).where("order_id IS NOT NULL")
+    current_orders(raw.sparkSession, root).update(typed, merge)
 
 
-def land_incrementally(raw: DataFrame, root: str, batches: Iterable[Sequence[str]]) -> DataFrame:
-    for files in batches:
-        append_files(raw, files, root)
-    return landed_table(raw.sparkSession, root)
+def upserted(spark: SparkSession, root: str) -> DataFrame:
+    """The current row of each order with a complete copy."""
+    state = current_orders(spark, root).read().where(F.col("ord").isNotNull())
+    return state.select("order_id", "copies", "latest.*", F.col("ord.source_file").alias("last_source_file"),
+                        F.col("ord.loaded_at").alias("last_loaded_at")).select(*UPSERT_COLUMNS)
 
 
-# ---------------------------------------------------------------- upserts
+# ---------------------------------------------------------------- history
 
-UPSERT_COLUMNS = ("order_id", "status", "quantity", "unit_price", "discount", "revenue", "actual_delivery_days",
-                  "delivery_variance", "is_late", "copies", "last_source_file", "last_loaded_at")
+VERSIONED = ("status", "quantity", "unit_price", "discount", "actual_delivery_days")
+HISTORY_COLUMNS = ("order_id", "version", *VERSIONED, "valid_from", "valid_to", "is_current")
+HISTORY_SCHEMA = (
+    "order_id string, version int, status string, quantity double, unit_price double, discount double, "
+    f"actual_delivery_days long, valid_from timestamp_ntz, valid_to timestamp_ntz, is_current int, ord {ORDER_KEY}")
+
+
+def order_history(spark: SparkSession, root: str) -> BucketedTable:
+    """The stored versions at ``root``, with the input order of the row that
+    opened each (``ord``)."""
+    return BucketedTable(spark, root, HISTORY_SCHEMA, "order_id")
+
+
+def number_versions(rows: DataFrame) -> DataFrame:
+    """Versions among rows with ``order_id``, the versioned values and ``ord``.
+
+    A row opens a version if it is its order's first or differs from the row
+    before. Rows that opened stored versions are such rows too, so new rows
+    continue them: the last version is closed only where a new one opens."""
+    order = Window.partitionBy("order_id").orderBy("ord")
+    values = F.struct(*VERSIONED)
+    opened = rows.withColumn("before", F.lag(values).over(order)).where(~F.col("before").eqNullSafe(values))
+    following = F.lead("ord.loaded_at").over(order)
+    return opened.select(
+        "order_id", F.row_number().over(order).alias("version"), *VERSIONED, F.col("ord.loaded_at").alias("valid_from"),
+        following.alias("valid_to"), F.when(F.lead("ord").over(order).isNull(), 1).otherwise(0).alias("is_current"), "ord")
+
+
+def extend_history(raw: DataFrame, root: str) -> None:
+    """Add the versions that new files open. Files come in input order."""
+    columns = ["order_id", *VERSIONED, "ord"]
 
+    def merge(versions: DataFrame, rows: DataFrame) -> DataFrame:
+        return number_versions(versions.select(*columns).unionByName(rows.select(*columns)))
 
-def _candidates(raw: DataFrame) -> DataFrame:
-    """One state row per raw row with an order id: the row counts as one
-    copy; it can win only if quantity and unit price are present."""
-    typed = derive_order_columns(typed_orders(raw).filter(F.col("order_id").isNotNull()))
-    complete = F.col("quantity").isNotNull() & F.col("unit_price").isNotNull()
-    row = F.struct("status", "quantity", "unit_price", "discount", "revenue", "actual_delivery_days",
-                   "delivery_variance", "is_late", F.col("source_file").alias("last_source_file"),
-                   F.col("loaded_at").alias("last_loaded_at"))
-    return typed.select("order_id", F.lit(1).cast("long").alias("copies"),
-                        F.when(complete, F.struct(*INPUT_ORDER)).alias("ord"), F.when(complete, row).alias("row"))
-
-
-def _merge(state: DataFrame, batch: DataFrame) -> DataFrame:
-    """Copies add up; the complete copy latest in input order wins
-    (max_by ignores candidates without an ordering, i.e. incomplete ones)."""
-    both = state.unionByName(batch)
-    return both.groupBy("order_id").agg(F.sum("copies").alias("copies"), F.max_by("row", "ord").alias("row"),
-                                        F.max("ord").alias("ord"))
-
-
-def upsert_files(raw: DataFrame, files: Sequence[str], root: str) -> None:
-    """Merge the rows of ``files`` into the order state at ``root``."""
-    spark = raw.sparkSession
-    done = completed_files(spark, root)
-    todo = [f for f in files if f not in done]
-    if not todo:
-        return
-    state = current_state(spark, root, raw_state=True)
-    batch = _candidates(raw.filter(F.col("source_file").isin(todo)))
-    merged = _merge(state, batch)
-    key = _batch_key(sorted(done | set(todo)))
-    merged.write.mode("overwrite").parquet(os.path.join(root, "states", f"state={key}"))
-    _record(spark, root, todo, key)
-
-
-def current_state(spark: SparkSession, root: str, raw_state: bool = False) -> DataFrame:
-    """The state after the last recorded batch (empty before the first).
-    Each state is named after the set of files merged into it, so the
-    ledger alone says which state is current."""
-    done = completed_files(spark, root)
-    key = _batch_key(sorted(done)) if done else None
-    if key is None:
-        empty = _candidates(spark.createDataFrame([], ORDERS_RAW_SCHEMA))
-        state = _merge(empty, empty)
-    else:
-        state = spark.read.parquet(os.path.join(root, "states", f"state={key}"))
-    if raw_state:
-        return state.select("order_id", "copies", "ord", "row")
-    return state.filter(F.col("row").isNotNull()).select("order_id", "row.*", "copies").select(*UPSERT_COLUMNS)
-
-
-def upsert_incrementally(raw: DataFrame, root: str, batches: Iterable[Sequence[str]]) -> DataFrame:
-    for files in batches:
-        upsert_files(raw, files, root)
-    return current_state(raw.sparkSession, root)
+    complete = derive_order_columns(complete_orders(raw)).where("order_id IS NOT NULL")
+    order_history(raw.sparkSession, root).update(complete.withColumn("ord", F.struct(*INPUT_ORDER)), merge)
 
 
 # ------------------------------------------------------------------ runners
 
 def orders_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    from orderkpi.sources.sinks import output_root
-    from orderkpi.sources.tables import table_path
-    # Each batch reads only its files (the file filter reaches the scan).
-    raw = spark.read.schema(ORDERS_RAW_SCHEMA).parquet(table_path(data_dir, "orders_raw"))
-    return land_incrementally(raw, output_root(spark, "orders_incremental_load", data_dir), file_batches(raw))
+    """Land all order files quarter by quarter; returns the raw table."""
+    root = output_root(spark, "orders_incremental_load", data_dir)
+    for batch in by_load_quarter(orders_raw(spark, data_dir)):
+        load_lines(batch, root)
+    return raw_lines(spark, root).read()
 
 
 def orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    from orderkpi.plans.inputs import orders_raw
-    from orderkpi.sources.sinks import output_root
-    raw = orders_raw(spark, data_dir)
-    return upsert_incrementally(raw, output_root(spark, "orders_upsert", data_dir), file_batches(raw))
+    """Merge all order files quarter by quarter; returns the current orders."""
+    root = output_root(spark, "orders_upsert", data_dir)
+    for batch in by_load_quarter(orders_raw(spark, data_dir)):
+        upsert(batch, root)
+    return upserted(spark, root)
+
+
+def orders_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add all order files quarter by quarter; returns every order's versions."""
+    root = output_root(spark, "orders_history", data_dir)
+    for batch in by_load_quarter(orders_raw(spark, data_dir)):
+        extend_history(batch, root)
+    return order_history(spark, root).read().select(*HISTORY_COLUMNS)
