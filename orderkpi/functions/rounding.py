@@ -37,9 +37,11 @@ def sum_cents(c: Column | str) -> Column:
     return _sum_scaled(c, 100.0)
 
 
-def exact_sum(c: Column | str) -> Column:
-    """Exact sum of a money column (an aggregate), returned as a double."""
-    return sum_cents(c) / 100.0
+def exact_sum(c: Column | str, places: int = 2) -> Column:
+    """Exact sum of a column whose values have at most ``places`` decimals (an
+    aggregate), by default money."""
+    factor = float(10**places)
+    return _sum_scaled(c, factor) / F.lit(factor)
 
 
 def _sum_scaled(c: Column | str, factor: float) -> Column:
@@ -67,5 +69,4 @@ def exact_mean(c: Column | str, scale: int) -> Column:
     """Mean of a column whose values have at most ``scale`` decimals (an
     aggregate): the values are summed as scaled integers, so the result does
     not depend on the order in which partitions are added."""
-    factor = float(10**scale)
-    return _sum_scaled(c, factor) / F.lit(factor) / F.count(_col(c))
+    return exact_sum(c, scale) / F.count(_col(c))

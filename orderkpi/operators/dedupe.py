@@ -45,6 +45,8 @@ def keep_first(df: DataFrame, keys: str | Sequence[str], order_cols: Sequence[st
     return _pick(df, keys, order_cols, latest=False, where=where)
 
 
-def keep_latest(df: DataFrame, keys: str | Sequence[str], order_cols: Sequence[str]) -> DataFrame:
-    """One row per key: the row that sorts last on ``order_cols``."""
-    return _pick(df, keys, order_cols, latest=True)
+def keep_latest(df: DataFrame, keys: str | Sequence[str], order_cols: Sequence[str],
+                where: Column | None = None) -> DataFrame:
+    """One row per key: the row that sorts last on ``order_cols``. ``where``
+    works as in keep_first."""
+    return _pick(df, keys, order_cols, latest=True, where=where)

@@ -73,6 +73,23 @@ def late_rate_by_supplier_month(orders: DataFrame) -> DataFrame:
                     pct(F.col("late_orders"), F.col("orders"), 1).alias("late_rate_pct"), "avg_delivery_variance"))
 
 
+def scorecard_trend(orders: DataFrame) -> DataFrame:
+    """Suppliers ranked by late rate in each quarter, and how each rank moved
+    against the quarter before. Windows run over one row per supplier and
+    quarter."""
+    per = (orders.filter(F.col("supplier").isNotNull() & F.col("order_year").isNotNull())
+           .groupBy("supplier", "order_year", "order_quarter")
+           .agg(F.count(F.lit(1)).alias("orders"), F.count_if(F.col("is_late") == 1).alias("late_orders")))
+    # Whole tenths of a per cent, half away from zero: 1000 * late / orders.
+    tenths = F.expr("(2000 * late_orders + orders) div (2 * orders)")
+    ranked = (per.withColumn("late_rate_pct", tenths / 10.0)
+              .withColumn("late_rank", F.rank().over(Window.partitionBy("order_year", "order_quarter").orderBy(F.desc("late_rate_pct")))))
+    number = F.col("order_year") * 4 + F.col("order_quarter")
+    before = Window.partitionBy("supplier").orderBy(number).rangeBetween(-1, -1)
+    return (ranked.withColumn("prev_rank", F.max("late_rank").over(before))
+            .withColumn("rank_change", F.col("late_rank") - F.col("prev_rank")))
+
+
 def cancellations(orders: DataFrame) -> DataFrame:
     return (orders.filter(F.col("supplier").isNotNull() & F.col("order_year").isNotNull()
                           & F.col("order_quarter").isNotNull())
@@ -447,6 +464,11 @@ def supplier_month_late_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return late_rate_by_supplier_month(cleaned_orders(spark, data_dir, ('supplier', 'order_yearmonth', 'is_late', 'delivery_variance')))
 
 
+def supplier_scorecard_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarterly supplier ranks and their moves."""
+    return scorecard_trend(cleaned_orders(spark, data_dir, ("supplier", "order_year", "order_quarter", "is_late")))
+
+
 def cancellation_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return cancellations(cleaned_orders(spark, data_dir, ('supplier', 'order_year', 'order_quarter', 'status')))
 
