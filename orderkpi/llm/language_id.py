@@ -13,16 +13,15 @@ import re
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderkpi.llm.texts import byte_values
 from orderkpi.llm.url_aliases import host_of
 from orderkpi.session import checkpoint_dir
 
-#: Documents that byte triples are learned from, at most, and the languages
-#: told apart, at most: the most frequent ones of the sample.
-SAMPLE_ROWS, LANGUAGES = 4000, 64
+#: Documents of each language that byte triples are learned from, at most.
+SAMPLE_ROWS = 1000
 #: Slots that byte triples are hashed to.
 SLOTS = 1 << 16
 #: Triples that a long text counts as, since neighbours aren't independent.
@@ -30,14 +29,30 @@ TRIPLES = 50
 #: Pages that the next wider group counts as in a host's or domain's share.
 PRIOR_PAGES = 5.0
 #: Language declared in the markup, without region.
-DECLARED = r"""(?is)<html\b[^>]*\blang\s*=\s*["']?([a-z]{2,3})"""
+DECLARED = r"""(?is)<html\b[^<>]*\blang\s*=\s*["']?([a-z]{2,3})"""
 
-_HIDDEN = re.compile(rb"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>|&[#\w]+;")
+#: Where a comment, script or style begins, and how each of them ends.
+_HIDDEN = re.compile(rb"(?i)<(?:!--|(script|style)\b)")
+_ENDS = {b"": re.compile(rb"-->"), b"script": re.compile(rb"(?i)</script\s*>"), b"style": re.compile(rb"(?i)</style\s*>")}
+_ENTITY = re.compile(rb"&[#\w]+;")
 
 
 def visible_text(html: bytes) -> bytes:
-    """A page's text without scripts, styles, comments, tags and entities."""
-    return b" ".join(_HIDDEN.sub(b" ", html).split())
+    """A page's text without scripts, styles, comments, tags and entities.
+    What isn't closed stays text. The page is read once, whatever it holds."""
+    kept, at, unclosed = [], 0, set()
+    while (start := html.find(b"<", at)) >= 0:
+        end, hidden = None, _HIDDEN.match(html, start)
+        if hidden and (kind := (hidden[1] or b"").lower()) not in unclosed:
+            end = _ENDS[kind].search(html, hidden.end())
+            if not end:
+                unclosed.add(kind)
+        stop = end.end() if end else html.find(b">", start) + 1
+        if not stop:
+            break
+        kept.append(html[at:start])
+        at = stop
+    return b" ".join(_ENTITY.sub(b" ", b" ".join([*kept, html[at:]])).split())
 
 
 def _slots(text: bytes) -> np.ndarray:
@@ -47,8 +62,9 @@ def _slots(text: bytes) -> np.ndarray:
 
 def learn(documents: DataFrame) -> tuple[list[str], np.ndarray]:
     """Languages and the log-likelihood of each slot in each of them."""
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
     chosen = (documents.where("doc_id IS NOT NULL AND lang IS NOT NULL").select("doc_id", "lang").distinct()
-              .orderBy(F.xxhash64("doc_id"), "lang").limit(SAMPLE_ROWS))
+              .withColumn("place", place).where(F.col("place") <= SAMPLE_ROWS).drop("place"))
     sample = (documents.select("doc_id", "lang", F.col("text").cast("binary")).join(F.broadcast(chosen), ["doc_id", "lang"])
               .select("text", "lang"))
 
@@ -58,13 +74,12 @@ def learn(documents: DataFrame) -> tuple[list[str], np.ndarray]:
 
     slots = (sample.select("lang", F.explode(counted("text")).alias("slot")).groupBy("lang", "slot").count().toArrow())
     names, counts = np.array(slots["lang"].to_pylist(), object), slots["count"].to_numpy()
-    totals = {name: counts[names == name].sum() for name in set(names)}
-    languages = sorted(sorted(totals, key=lambda name: (-totals[name], name))[:LANGUAGES])
+    languages = sorted(set(names))
     table = np.full((len(languages), SLOTS), 0.5)
     for i, name in enumerate(languages):
         own = names == name
         table[i, slots["slot"].to_numpy()[own]] += counts[own]
-    return languages, np.log(table / table.sum(axis=1, keepdims=True))
+    return languages, np.log(table / table.sum(axis=1, keepdims=True)).astype(np.float32)
 
 
 def identify(pages: DataFrame, documents: DataFrame) -> DataFrame:
@@ -85,9 +100,9 @@ def identify(pages: DataFrame, documents: DataFrame) -> DataFrame:
     def likelihoods(htmls: pa.Array) -> pa.Array:
         rows = []
         for html in byte_values(htmls):
-            slots = _slots(visible_text(html))
-            weight = min(1.0, TRIPLES / max(1, len(slots)))
-            rows.append(shared.value[:, slots].sum(axis=1) * weight if len(slots) else np.zeros(len(languages)))
+            slots, counts = np.unique(_slots(visible_text(html)), return_counts=True)
+            weight = min(1.0, TRIPLES / max(1, counts.sum()))
+            rows.append(shared.value[:, slots] @ counts * weight)
         return pa.array(rows, pa.list_(pa.float64()))
 
     host = host_of(F.col("url"))

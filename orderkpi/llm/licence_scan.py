@@ -119,9 +119,10 @@ class Scanner:
 
     def __init__(self, templates: Mapping[str, tuple[str, ...]], least: float = LEAST):
         self.least, self.ratio = least, least / (2 - least)
-        self.templates = [(name, set(word_pairs(text))) for name, texts in templates.items() for text in texts]
+        self.templates = [(name, set(pairs := word_pairs(text)), int(len(pairs) / self.ratio) + 1)
+                          for name, texts in templates.items() for text in texts]
         self.users = defaultdict(list)
-        for number, (_, own) in enumerate(self.templates):
+        for number, (_, own, _) in enumerate(self.templates):
             for pair in own:
                 self.users[pair].append(number)
 
@@ -148,11 +149,12 @@ class Scanner:
     def _passages(self, pairs: list[tuple[str, str]], number: int) -> list[tuple[int, float, int, int, int]]:
         """For each pair that a template has too, the most similar passage from
         there on, if it is similar enough: shared pairs, coefficient, first
-        pair, end and template."""
-        own, passages = self.templates[number][1], []
+        pair, end and template. A passage is never much longer than the
+        template, pairs that repeat included."""
+        (_, own, longest), passages = self.templates[number], []
         for start in [place for place, pair in enumerate(pairs) if pair in own]:
             seen, common, best = set(), 0, (0.0, 0, 0)
-            for end in range(start, len(pairs)):
+            for end in range(start, min(start + longest, len(pairs))):
                 pair = pairs[end]
                 if pair in seen:
                     continue

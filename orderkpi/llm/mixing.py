@@ -30,6 +30,8 @@ BLOCKS = 1 << BLOCK_BITS
 MOST_COPIES = 3
 #: Output shards, a power of two.
 SHARDS = 16
+#: Parts that each shard is written in at most, as a power of two.
+PART_BITS = 8
 
 
 def cycled_weights(sources: DataFrame) -> DataFrame:
@@ -47,9 +49,12 @@ def mix(documents: DataFrame, weigh=cycled_weights, shards: int = SHARDS) -> Dat
     of all documents by weight; none is above ``MOST_COPIES`` times its
     source's size, and what exceeds that goes to the others. A null text has
     size zero, null is a source like any other, and rows that repeat an id are
-    taken together. The same documents always give the same mix.
+    taken together. The same documents always give the same mix. Other columns
+    stay as they are, whatever their names, but for those that the mix adds.
     """
     checkpoint_dir(documents.sparkSession)
+    columns = [F.col("row")[c].alias(c) for c in documents.columns if c not in _ADDED]
+    documents = documents.select(F.struct(*[documents[c] for c in documents.columns]).alias("row"), "doc_id", "text", "source")
     sized = _placed(documents).select("source", "size", "order", "block").checkpoint()
     blocks = sized.groupBy("source", "block").agg(F.sum("size").alias("words")).checkpoint()
     sources = _targets(weigh(blocks.groupBy("source").agg(F.sum("words").alias("source_size"))))
@@ -59,7 +64,6 @@ def mix(documents: DataFrame, weigh=cycled_weights, shards: int = SHARDS) -> Dat
     at_block = _join(_by_source(at_block, _top_up(_join(sized, at_block, "inner"))), draws, "left")
     extra = F.when((F.col("order") <= F.col("last_order")) | F.coalesce(F.col("order") == F.col("top_up"), F.lit(False)), 1).otherwise(0)
     given = F.concat(F.coalesce("draws", F.array().cast("array<int>")), F.array(F.pmod("order", F.lit(shards)).cast("int")))
-    columns = [c for c in documents.columns if c not in _ADDED]
     return (_join(_placed(documents), at_block, "inner").withColumn("copies", F.col("passes") + extra)
             .select(*columns, "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"),
                     F.slice(given, F.lit(1), F.col("copies")).alias("shards")))
@@ -69,10 +73,14 @@ _ADDED = ("size", "source_size", "target", "taken", "shards")
 
 
 def write_order(mixed: DataFrame, columns: list[str]) -> DataFrame:
-    """One row for each copy that a shard gets, shard by shard in random order."""
-    shuffled = F.xxhash64("doc_id", "shard")
-    return (mixed.select(*columns, F.explode("shards").alias("shard")).repartition("shard")
-            .sortWithinPartitions("shard", shuffled).select(*columns))
+    """One row for each copy that a shard gets, in random order in each shard.
+
+    Ranges of that order go to tasks of their own, so shards of any size are
+    sorted and written in parts."""
+    row = F.struct(*[mixed[c] for c in columns]).alias("row")
+    copies = mixed.select(row, F.explode("shards").alias("shard")).withColumn("order", F.xxhash64("row.doc_id", "shard"))
+    return (copies.withColumn("part", F.shiftright("order", 64 - PART_BITS)).repartition("shard", "part")
+            .sortWithinPartitions("shard", "part", "order").select("row.*"))
 
 
 def _placed(documents: DataFrame) -> DataFrame:

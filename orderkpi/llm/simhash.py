@@ -83,14 +83,20 @@ def find_near_duplicates(documents: DataFrame, shingle: int = 3) -> DataFrame:
 
 
 def keep_one_of_each(documents: DataFrame, shingle: int = 3) -> DataFrame:
-    """The documents with the smallest id of each component, with all their
-    columns. Of rows that repeat that id, the first by text stays."""
-    firsts = find_near_duplicates(documents, shingle).select(F.col("component_id").alias("first_id")).distinct()
-    row = F.struct(*[documents[c] for c in documents.columns]).alias("row")
-    copy = F.row_number().over(Window.partitionBy("first_id").orderBy("row.text"))
-    ids = documents.select(row, documents["doc_id"].alias("id"))
-    return (ids.join(firsts, F.col("id").eqNullSafe(F.col("first_id")))
-            .withColumn("copy", copy).where("copy = 1").select("row.*"))
+    """One document of each component, with all its columns: the one with the
+    smallest id, a missing id last. Rows that repeat an id are told apart by
+    their values, so each component keeps exactly one row."""
+    checkpoint_dir(documents.sparkSession)
+    row, values = F.struct(*[documents[c] for c in documents.columns]).alias("row"), F.xxhash64(*[documents[c] for c in documents.columns])
+    key = F.struct(documents["doc_id"].isNull().alias("unnamed"), documents["doc_id"].alias("id"), values.alias("values"))
+    marks = documents.select(key.alias("key"), fingerprints(documents["text"], shingle).alias("bits")).checkpoint()
+    firsts = marks.groupBy("bits").agg(F.min("key").alias("key")).checkpoint()
+    linked = link_fingerprints(firsts.select("bits"))
+    kept = (firsts.join(linked, "bits", "left").groupBy(F.coalesce("component", "bits").alias("component"))
+            .agg(F.min("key").alias("first")).select("first", F.col("first.values").alias("values")))
+    same = Window.partitionBy("first").orderBy("values")
+    return (documents.select(row, key.alias("key"), values.alias("values")).join(kept, "values").where("key <=> first")
+            .withColumn("copy", F.row_number().over(same)).where("copy = 1").select("row.*"))
 
 
 def link_fingerprints(values: DataFrame) -> DataFrame:
