@@ -11,6 +11,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderkpi.llm import byte_bpe, exact_dedup, mixing, quality_trees, simhash
 from orderkpi.session import checkpoint_dir
@@ -36,9 +37,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mixing.write_order(mixing.mix(docs), docs.columns)
 
 
-def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each document and where each token starts."""
-    return byte_bpe.encode_documents(docs, byte_bpe.multilingual_ranks())
+def encode_and_decode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Token ids of each document, where each token starts, and the text that
+    the ids give back."""
+    ranks = byte_bpe.multilingual_ranks()
+    encoded = byte_bpe.encode_documents(docs, ranks).withColumn("tokens", F.col("ids"))
+    return byte_bpe.decode_documents(encoded, ranks).select("doc_id", "tokens", "offsets", F.col("text").cast("string"))
 
 
 STAGES = [
@@ -46,7 +50,7 @@ STAGES = [
     ("exact dedup", drop_exact_copies),
     ("SimHash near-dedup", drop_near_copies),
     ("mixing sources to target weights", mix_sources),
-    ("byte-level BPE encoding", encode),
+    ("byte-level BPE encoding and decoding", encode_and_decode),
 ]
 
 
