@@ -7,18 +7,18 @@ from pyspark.sql import functions as F
 
 from orderkpi.functions.text import missing_to_null
 
-ISO_DATE = "yyyy-MM-dd"
-ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
 
 
 def parse_iso_date(c: Column | str, what: str = "date") -> Column:
     """Parse ISO ``yyyy-MM-dd`` text. Null stays null; malformed text fails the job.
 
     The failure does not depend on the session's ANSI setting: an unparseable
-    non-null value raises an error explicitly.
+    non-null value raises an error explicitly. Text is ISO if the date's own
+    text is the same, which costs less than matching a pattern on every row.
     """
     text = missing_to_null(F.col(c) if isinstance(c, str) else c)
-    parsed = F.when(text.rlike(ISO_DATE_PATTERN), text.try_cast("date"))
+    day = text.try_cast("date")
+    parsed = F.when((day.cast("string") == text) & (F.length(text) == 10), day)
     return F.when(text.isNotNull() & parsed.isNull(),
                   F.raise_error(F.concat(F.lit(f"malformed {what}: "), text)).cast("date")).otherwise(parsed)
 

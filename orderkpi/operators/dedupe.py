@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_ROW = "_kept_row"
+_ROW, _HASH = "_kept_row", "_key_hash"
 
 
 def _pick(df: DataFrame, keys: str | Sequence[str], order_cols: Sequence[str], latest: bool,
@@ -26,7 +26,9 @@ def _pick(df: DataFrame, keys: str | Sequence[str], order_cols: Sequence[str], l
         ordering = F.when(where, ordering)
     row = F.struct(*[F.col(f"`{c}`") for c in df.columns])
     pick = F.max_by if latest else F.min_by
-    out = df.groupBy(*keys).agg(pick(row, ordering).alias(_ROW))
+    # The hash comes first in the sort that the aggregation needs: it tells keys
+    # apart by their first bytes, where ids often all begin alike.
+    out = df.groupBy(F.xxhash64(*keys).alias(_HASH), *keys).agg(pick(row, ordering).alias(_ROW))
     if where is not None:
         out = out.filter(F.col(_ROW).isNotNull())
     return out.select(f"{_ROW}.*")

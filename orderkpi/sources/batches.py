@@ -36,10 +36,10 @@ class Ledger:
         except AnalysisException:
             return self.spark.createDataFrame([], LEDGER_SCHEMA)
 
-    def unseen(self, rows: DataFrame) -> DataFrame:
-        """The rows whose ``source_file`` is in no recorded batch."""
-        seen = self.rows().select(F.explode("files").alias("source_file"))
-        return rows.join(seen, "source_file", "left_anti").select(*rows.columns)
+    def unseen(self, rows: DataFrame, file: str = "source_file") -> DataFrame:
+        """The rows whose ``file`` is in no recorded batch."""
+        seen = self.rows().select(F.explode("files").alias(file))
+        return rows.join(seen, file, "left_anti").select(*rows.columns)
 
     def record(self, batch: int, files: list[str], buckets: list[int]) -> None:
         self.spark.createDataFrame([(batch, files, buckets)], LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
@@ -96,15 +96,20 @@ class BucketedTable:
                  if buckets is None or bucket in buckets]
         return self.spark.read.schema(self.schema).parquet(*paths) if paths else self.spark.createDataFrame([], self.schema)
 
-    def update(self, rows: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> bool:
-        """Change the table by the rows of files that aren't in it yet.
+    def buckets_of(self, rows: DataFrame) -> list[int]:
+        """The buckets that hold the keys of ``rows``."""
+        return [row[0] for row in rows.select(self.bucket).distinct().collect()]
+
+    def update(self, rows: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame], file: str = "source_file") -> bool:
+        """Change the table by the rows of files that aren't in it yet; ``file``
+        is the column that names them.
 
         ``merge`` gets the buckets of their keys and the rows, and returns what
         these buckets hold from now on: a row at least for each key that has
         one or is new. Returns whether there was anything new.
         """
-        new = self.ledger.unseen(rows)
-        files, buckets = new.agg(F.collect_set("source_file"), F.collect_set(self.bucket)).first()
+        new = self.ledger.unseen(rows, file)
+        files, buckets = new.agg(F.collect_set(file), F.collect_set(self.bucket)).first()
         if not files:
             return False
         places = self._places()

@@ -9,15 +9,18 @@ available, and returns the output read back.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderkpi.functions.rounding import exact_sum, half_up
+from orderkpi.functions.rounding import half_up, sum_cents
 from orderkpi.functions.text import normalize_status
 from orderkpi.operators.cleaning import INPUT_ORDER, derive_order_columns, typed_orders
 from orderkpi.operators.dedupe import keep_first
+from orderkpi.sources.batches import BucketedTable
 from orderkpi.sources.schemas import ORDERS_RAW_SCHEMA
+from orderkpi.sources.sinks import write_partitioned
 
 STREAM_CLEAN_COLUMNS = ("order_id", "product_id", "supplier", "warehouse", "quantity", "revenue",
                         "delivery_variance", "is_late", "status", "order_yearmonth", "loaded_at")
@@ -38,6 +41,9 @@ def clean_candidates(raw: DataFrame) -> DataFrame:
 
 
 ALERT_COLUMNS = ("order_id", "delivery_variance", "supplier", "warehouse", "loaded_at")
+COPY_ORDER = "ord struct<loaded_at: timestamp_ntz, source_file: string, line_no: long>"
+ALERT_SCHEMA = f"order_id string, delivery_variance long, supplier string, warehouse string, loaded_at timestamp_ntz, {COPY_ORDER}"
+FIRST_COPY_SCHEMA = f"order_id string, month string, revenue double, {COPY_ORDER}"
 
 
 def alert_candidates(raw: DataFrame, min_days: int = ALERT_DAYS) -> DataFrame:
@@ -79,21 +85,72 @@ def run_clean_orders(spark: SparkSession, landing_dir: str, out_dir: str,
     return publish_first_copies(candidates, out_dir).select(*STREAM_CLEAN_COLUMNS)
 
 
+def each_batch(rows: DataFrame, out_dir: str, name: str, publish: Callable[[DataFrame, str], None]) -> None:
+    """Process what has landed; ``publish`` gets the rows of each micro-batch,
+    with its name in the column ``micro_batch``, and that name."""
+    def process(batch: DataFrame, batch_id: int) -> None:
+        publish(batch.withColumn("micro_batch", F.lit(str(batch_id))), str(batch_id))
+
+    (rows.writeStream.foreachBatch(process).option("checkpointLocation", os.path.join(out_dir, "_checkpoints", name))
+     .trigger(availableNow=True).start().awaitTermination())
+
+
+def monthly_totals(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The stored totals: orders and revenue of each month so far."""
+    return (spark.read.schema("month string, orders long, cents double, bucket int").parquet(os.path.join(out_dir, "totals"))
+            .groupBy("month").agg(F.sum("orders").alias("orders"), half_up(F.sum("cents") / 100.0, 2).alias("revenue")))
+
+
 def run_monthly_revenue(spark: SparkSession, landing_dir: str, out_dir: str,
                         files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
-    """Monthly orders and revenue of the cleaned orders landed so far."""
-    clean = run_clean_orders(spark, landing_dir, out_dir, files_per_trigger)
-    return (clean.filter(F.col("order_yearmonth").isNotNull())
-            .groupBy(F.col("order_yearmonth").alias("month"))
-            .agg(F.count("order_id").alias("orders"), half_up(exact_sum("revenue"), 2).alias("revenue")))
+    """Monthly orders and revenue of the cleaned orders landed so far.
+
+    The first copy of each order is kept in buckets. A micro-batch rewrites
+    the buckets of its orders and their share of the totals. So the stored
+    totals are right after each batch, also when an earlier copy of an order
+    arrives late and takes the place of the one that was counted."""
+    def merge(firsts: DataFrame, copies: DataFrame) -> DataFrame:
+        return keep_first(firsts.unionByName(copies.select(*firsts.columns)), "order_id", ["ord"])
+
+    def publish(copies: DataFrame, batch: str) -> None:
+        orders = BucketedTable(copies.sparkSession, os.path.join(out_dir, "first_copies"), FIRST_COPY_SCHEMA, "order_id")
+        orders.update(copies, merge, "micro_batch")
+        totals = (orders.read(orders.buckets_of(copies)).where("month IS NOT NULL").groupBy(orders.bucket.alias("bucket"), "month")
+                  .agg(F.count("order_id").alias("orders"), sum_cents("revenue").alias("cents")))
+        write_partitioned(totals, os.path.join(out_dir, "totals"), "bucket")
+
+    copies = clean_candidates(read_order_files(spark, landing_dir, files_per_trigger)).select(
+        "order_id", F.col("order_yearmonth").alias("month"), "revenue", F.struct(*INPUT_ORDER).alias("ord"))
+    each_batch(copies, out_dir, "monthly_revenue", publish)
+    return monthly_totals(spark, out_dir)
 
 
 def run_delivery_alerts(spark: SparkSession, landing_dir: str, out_dir: str,
                         files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
-    """One alert per order id, from its first qualifying copy."""
-    candidates = alert_candidates(read_order_files(spark, landing_dir, files_per_trigger))
-    return (publish_first_copies(candidates, out_dir).select(*ALERT_COLUMNS)
-            .withColumnRenamed("loaded_at", "alert_loaded_at"))
+    """One alert per order id, from its first qualifying copy.
+
+    Orders that have an alert are kept in buckets. A micro-batch writes alerts
+    for its other orders to ``<out_dir>/raised/batch_id=N`` before it is
+    recorded, so each is raised once across restarts. Should an earlier copy
+    arrive late, it takes the alert's place in the table returned here, but
+    raises no second one."""
+    def publish(copies: DataFrame, batch: str) -> None:
+        def merge(alerts: DataFrame, copies: DataFrame) -> DataFrame:
+            firsts = keep_first(copies.select(*alerts.columns), "order_id", ["ord"])
+            (firsts.join(alerts, "order_id", "left_anti").drop("ord").write.mode("overwrite")
+             .parquet(os.path.join(out_dir, "raised", f"batch_id={batch}")))
+            return keep_first(alerts.unionByName(firsts), "order_id", ["ord"])
+
+        alert_table(copies.sparkSession, out_dir).update(copies, merge, "micro_batch")
+
+    copies = alert_candidates(read_order_files(spark, landing_dir, files_per_trigger)).withColumn("ord", F.struct(*INPUT_ORDER))
+    each_batch(copies, out_dir, "alerts", publish)
+    return alert_table(spark, out_dir).read().drop("ord").withColumnRenamed("loaded_at", "alert_loaded_at")
+
+
+def alert_table(spark: SparkSession, out_dir: str) -> BucketedTable:
+    """The orders that have an alert."""
+    return BucketedTable(spark, os.path.join(out_dir, "alerts"), ALERT_SCHEMA, "order_id")
 
 
 def status_window_stream(raw: DataFrame, watermark: str = "1 day") -> DataFrame:
