@@ -169,6 +169,14 @@ def clean_orders(raw: DataFrame, columns=None) -> DataFrame:
     return clean_orders_with_lineage(raw, columns=list(columns) if columns is not None else list(CLEAN_ORDER_COLUMNS))
 
 
+def latest_copies(raw: DataFrame, columns: list[str]) -> DataFrame:
+    """The latest complete copy of each order, typed, with the columns asked for."""
+    complete = F.col("quantity").isNotNull() & F.col("unit_price").isNotNull()
+    carried = list(dict.fromkeys(["order_id", *columns, "quantity", "unit_price", *INPUT_ORDER]))
+    latest = keep_latest(typed_orders(raw).where("order_id IS NOT NULL").select(*carried), "order_id", INPUT_ORDER, where=complete)
+    return derive_order_columns(latest).select("order_id", *columns)
+
+
 def clean_inventory(raw: DataFrame) -> DataFrame:
     """Every snapshot row, typed, with below_reorder and inventory_value.
     No row is dropped or merged."""

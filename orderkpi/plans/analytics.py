@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from orderkpi.functions.rounding import exact_sum, half_up, pct, sum_cents
 from orderkpi.functions.text import buyer_key, email_domain
+from orderkpi.operators.cleaning import latest_copies
 from orderkpi.operators.cleaning import with_clean_tables_sql as _with_clean
 from orderkpi.operators.ordering import running_totals
 from orderkpi.plans.sql_text import half_even_sql as _he
@@ -23,6 +24,7 @@ from orderkpi.plans.inputs import (
     cleaned_orders,
     cleaned_orders_with_lineage,
     current_inventory,
+    orders_raw,
     products,
 )
 
@@ -255,6 +257,64 @@ def warehouse_category_totals(orders: DataFrame) -> DataFrame:
     return agg.select(level.alias("level"), "warehouse", "category", "orders", "revenue")
 
 
+# ------------------------------------------------------------------ backlog
+
+def backlog(latest: DataFrame) -> DataFrame:
+    """Orders placed, delivered, open and overdue per warehouse and day.
+
+    Each order adds one where a count rises and takes one off where it falls:
+    open from its order date until delivery, overdue from the day after the
+    promised one until delivery. These changes are summed per warehouse and
+    day, and running sums over the days give the counts."""
+    dated = latest.where("order_date IS NOT NULL AND NOT (status <=> 'Cancelled')"
+                         " AND NOT (status <=> 'Delivered' AND actual_delivery_days IS NULL)")
+    placed = F.col("order_date")
+    delivered = F.date_add(placed, F.greatest("actual_delivery_days", F.lit(0)).cast("int"))
+    overdue = F.greatest(placed, F.date_add(placed, (F.col("promised_delivery_days") + 1).cast("int")))
+    late = F.col("promised_delivery_days").isNotNull() & (F.col("actual_delivery_days").isNull() | (overdue < delivered))
+    change = lambda day, **counts: F.struct(day.alias("day"), *[F.lit(counts.get(c, 0)).alias(c) for c in ("placed", "delivered", "overdue")])
+    changes = F.array(change(placed, placed=1), F.when(F.col("actual_delivery_days").isNotNull(), change(delivered, delivered=1)),
+                      F.when(late, change(overdue, overdue=1)),
+                      F.when(late & F.col("actual_delivery_days").isNotNull(), change(delivered, overdue=-1)))
+    summed = (dated.select("warehouse", F.explode(F.array_compact(changes)).alias("change"))
+              .groupBy("warehouse", "change.day").agg(*[F.sum(f"change.{c}").alias(c) for c in ("placed", "delivered", "overdue")]))
+    first, last = (dated.agg(end("order_date")).scalar() for end in (F.min, F.max))
+    every = summed.select("warehouse").distinct().select("warehouse", F.explode(F.sequence(first, last)).alias("day"))
+    filled = (every.join(summed.withColumnsRenamed({"warehouse": "_warehouse", "day": "_day"}),
+                         F.col("warehouse").eqNullSafe(F.col("_warehouse")) & (F.col("day") == F.col("_day")), "left")
+              .na.fill(0, ["placed", "delivered", "overdue"]))
+    so_far = Window.partitionBy("warehouse").orderBy("day")
+    return filled.select("warehouse", "day", "placed", "delivered", F.sum(F.col("placed") - F.col("delivered")).over(so_far).alias("open_orders"),
+                         F.sum("overdue").over(so_far).alias("overdue_orders"))
+
+
+# ------------------------------------------------------------ revenue changes
+
+def change_drivers(orders: DataFrame) -> DataFrame:
+    """Each category's monthly revenue change, split into products that are new
+    or lost, volume and price.
+
+    A product's month is compared with its calendar month before by moving the
+    earlier sums one month on and adding both up, without a join."""
+    sums = (orders.where("order_date IS NOT NULL").groupBy("category", "product_id", F.trunc("order_date", "month").alias("month"))
+            .agg(sum_cents("revenue").alias("cents"), exact_sum("quantity", 6).alias("units")))
+    last = sums.agg(F.max("month")).scalar()
+    first = sums.agg(F.min("month")).scalar()
+    now = sums.select("category", "product_id", "month", F.struct("cents", "units").alias("now"), F.lit(None).alias("before"))
+    before = sums.select("category", "product_id", F.add_months("month", 1).alias("month"), F.lit(None).alias("now"), F.struct("cents", "units").alias("before"))
+    both = (now.unionByName(before).where((F.col("month") > first) & (F.col("month") <= last))
+            .groupBy("category", "product_id", "month").agg(F.max("now").alias("now"), F.max("before").alias("before")))
+    volume = F.coalesce((F.col("now.units") - F.col("before.units")) * F.try_divide("before.cents", F.nullif("before.units", F.lit(0.0))), F.lit(0.0))
+    stays = F.col("now").isNotNull() & F.col("before").isNotNull()
+    total = lambda value: half_up(F.coalesce(F.sum(value), F.lit(0.0)) / 100.0, 2)
+    return both.groupBy("category", F.date_format("month", "yyyy-MM").alias("month")).agg(
+        total(F.col("before.cents")).alias("prev_revenue"), total(F.col("now.cents")).alias("revenue"),
+        total(F.when(F.col("before").isNull(), F.col("now.cents"))).alias("new_products"),
+        total(F.when(F.col("now").isNull(), -F.col("before.cents"))).alias("lost_products"),
+        total(F.when(stays, volume)).alias("volume_effect"),
+        total(F.when(stays, F.col("now.cents") - F.col("before.cents") - volume)).alias("price_effect"))
+
+
 # -------------------------------------------------------------- time series
 
 def _monthly_cents(orders: DataFrame) -> DataFrame:
@@ -469,6 +529,17 @@ def supplier_scorecard_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return scorecard_trend(cleaned_orders(spark, data_dir, ("supplier", "order_year", "order_quarter", "is_late")))
 
 
+def warehouse_backlog_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where and when orders pile up, by the latest copy of each order."""
+    columns = ["warehouse", "status", "order_date", "promised_delivery_days", "actual_delivery_days"]
+    return backlog(latest_copies(orders_raw(spark, data_dir), columns))
+
+
+def revenue_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What moved each category's revenue from month to month."""
+    return change_drivers(cleaned_orders(spark, data_dir, ("category", "product_id", "order_date", "quantity", "revenue")))
+
+
 def cancellation_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return cancellations(cleaned_orders(spark, data_dir, ('supplier', 'order_year', 'order_quarter', 'status')))
 

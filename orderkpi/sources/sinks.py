@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 def output_root(spark: SparkSession, job: str, data_dir: str | None = None) -> str:
     """Default output folder of a job: under the session's warehouse folder,
-    which a cluster points at shared storage, and separate per input folder
-    so that restartable jobs never mix the ledgers of two inputs."""
+    which a cluster points at shared storage, and separate per input folder,
+    by its name as given, so that restartable jobs never mix the ledgers of two
+    inputs and find their own again from wherever they are started."""
     root = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "orderkpi", job)
     if data_dir is None:
         return root
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
     return os.path.join(root, tag)
 
 

@@ -146,6 +146,27 @@ def test_supplier_ranks_move_between_neighbouring_quarters(spark):
         ("B", 2024, 1, 3, 3, 100.0, 1, 3, -2), ("B", 2024, 3, 1, 0, 0.0, 1, None, None), ("C", 2023, 4, 4, 2, 50.0, 1, None, None)]
 
 
+def test_backlog_counts_open_and_overdue_orders(spark):
+    day = lambda n: date(2024, 1, n)
+    given = [("W", "Delivered", day(1), 1, 3), ("W", "Delivered", day(2), 5, -2), ("W", "Pending", day(2), 1, None), (None, "Pending", day(5), None, None),
+             ("W", "Cancelled", day(1), 1, None), ("W", "Delivered", day(1), 1, None), ("W", "Pending", None, 1, None), ("W", None, day(4), -3, 1)]
+    latest = spark.createDataFrame(given, "warehouse string, status string, order_date date, promised_delivery_days long, actual_delivery_days long")
+    found = {(r.warehouse, r.day.day): (r.placed, r.delivered, r.open_orders, r.overdue_orders) for r in analytics.backlog(latest).collect()}
+    assert found == {
+        ("W", 1): (1, 0, 1, 0), ("W", 2): (2, 1, 2, 0), ("W", 3): (0, 0, 2, 1), ("W", 4): (1, 1, 2, 2), ("W", 5): (0, 1, 1, 1),
+        **{(None, n): (0, 0, 0, 0) for n in range(1, 5)}, (None, 5): (1, 0, 1, 0)}
+
+
+def test_revenue_changes_add_up(spark):
+    given = [("X", "a", date(2024, 1, 3), 2.0, 20.0), ("X", "a", date(2024, 2, 3), 3.0, 27.0), ("X", "b", date(2024, 1, 9), 1.0, 5.0),
+             ("X", None, date(2024, 2, 9), 1.0, 4.0), (None, "a", date(2024, 1, 3), 0.0, 1.0), (None, "a", date(2024, 2, 3), 1.0, 3.0),
+             ("Y", "c", date(2024, 4, 1), 1.0, 9.0), ("Y", "c", None, 1.0, 9.0)]
+    orders = spark.createDataFrame(given, "category string, product_id string, order_date date, quantity double, revenue double")
+    assert sorted(rows(analytics.change_drivers(orders)), key=str) == [
+        ("X", "2024-02", 25.0, 31.0, 4.0, -5.0, 10.0, -3.0), ("X", "2024-03", 31.0, 0.0, 0.0, -31.0, 0.0, 0.0),
+        ("Y", "2024-04", 0.0, 9.0, 9.0, 0.0, 0.0, 0.0), (None, "2024-02", 1.0, 3.0, 0.0, 0.0, 0.0, 2.0), (None, "2024-03", 3.0, 0.0, 0.0, -3.0, 0.0, 0.0)]
+
+
 def test_no_quantity_stops_a_report(spark, raw):
     """A quantity of 1e30 is a number; totals then only hold its leading digits."""
     huge = raw.unionByName(raw.limit(1).selectExpr("* EXCEPT (order_id, quantity)", "'9' AS order_id", "'1e30' AS quantity"))
