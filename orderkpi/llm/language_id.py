@@ -62,9 +62,13 @@ def _slots(text: bytes) -> np.ndarray:
 
 def learn(documents: DataFrame) -> tuple[list[str], np.ndarray]:
     """Languages and the log-likelihood of each slot in each of them."""
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = (documents.where("doc_id IS NOT NULL AND lang IS NOT NULL").select("doc_id", "lang").distinct()
-              .withColumn("place", place).where(F.col("place") <= SAMPLE_ROWS).drop("place"))
+    known = documents.where("doc_id IS NOT NULL AND lang IS NOT NULL").select("doc_id", "lang").distinct()
+    # A draw by hash leaves about twice the rows wanted of a language; the window then takes exactly those.
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 1)
+    drawn = (known.join(known.groupBy("lang").count(), "lang").withColumn("draw", draw)
+             .where(F.col("draw") * F.col("count").cast("double") < 2.0 * SAMPLE_ROWS * 2.0**63))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "doc_id"))
+    chosen = drawn.withColumn("place", place).where(F.col("place") <= SAMPLE_ROWS).select("doc_id", "lang")
     sample = (documents.select("doc_id", "lang", F.col("text").cast("binary")).join(F.broadcast(chosen), ["doc_id", "lang"])
               .select("text", "lang"))
 
