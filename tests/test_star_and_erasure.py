@@ -50,32 +50,43 @@ def made_up(spark):
 
 
 def test_erased_addresses_leave_no_trace(spark, tmp_path):
-    raw_path, clean_path = str(tmp_path / "raw"), str(tmp_path / "clean")
-    raw = made_up(spark)
-    erasure.store_orders(raw, raw_path, clean_path)
-    untouched = os.listdir(f"{clean_path}/order_yearmonth=2024-01")
+    stored, raw = erasure.StoredOrders(spark, str(tmp_path)), made_up(spark)
+    stored.load(raw)
+    untouched = os.listdir(f"{tmp_path}/orders_clean/order_yearmonth=2024-01")
     requests = spark.createDataFrame([("ann@x.org",), ("unknown@client.com",), ("NA",), (None,)], "contact_email string")
     for _ in range(2):
-        erasure.erase_buyers(requests, raw_path, clean_path)
-        stored = erasure.read_stored(spark, raw_path, erasure.RAW_MONTH)
-        assert sorted((r.order_id, r.contact_email or "") for r in stored.collect()) == [
+        erasure.erase_buyers(requests, stored)
+        assert sorted((r.order_id, r.contact_email or "") for r in stored.raw.read().collect()) == [
             ("A", ""), ("A", ""), ("B", ""), ("C", "bob@x.org"), ("D", ""), ("E", "n/a"), ("F", "Cy@x.org")]
-        clean = erasure.read_stored(spark, clean_path, erasure.CLEAN_MONTH)
-        again = clean_orders(stored.select(*raw.columns)).select(*clean.columns)
+        clean = stored.clean.read()
+        again = clean_orders(stored.raw.read().select(*raw.columns)).select(*clean.columns)
         assert sorted(map(str, clean.collect())) == sorted(map(str, again.collect()))
         assert {r.order_id: r.contact_email for r in clean.collect()} == {
             "A": "unknown@client.com", "B": "unknown@client.com", "C": "bob@x.org", "D": "unknown@client.com", "E": "unknown@client.com",
             "F": "Cy@x.org"}
-    assert os.listdir(f"{clean_path}/order_yearmonth=2024-01") == untouched
+    assert os.listdir(f"{tmp_path}/orders_clean/order_yearmonth=2024-01") == untouched
     assert subprocess.run(["grep", "-rlia", "ann@x.org", str(tmp_path)], capture_output=True).stdout == b""
 
 
 def test_an_erasure_that_was_stopped_is_finished(spark, tmp_path):
-    raw_path, clean_path = str(tmp_path / "raw"), str(tmp_path / "clean")
-    erasure.store_orders(made_up(spark), raw_path, clean_path)
-    stored = erasure.read_stored(spark, raw_path, erasure.RAW_MONTH)
-    erased = stored.where("loaded_month = '2023-01'").withColumn("contact_email", F.lit(None).cast("string"))
-    erased.write.parquet(raw_path + "_pending")   # as a run leaves it that stopped before replacing the month
-    erasure.erase_buyers(spark.createDataFrame([], "contact_email string"), raw_path, clean_path)
-    stored = erasure.read_stored(spark, raw_path, erasure.RAW_MONTH)
-    assert stored.count() == 7 and stored.where("loaded_month = '2023-01' AND contact_email IS NOT NULL").isEmpty()
+    stored = erasure.StoredOrders(spark, str(tmp_path))
+    stored.load(made_up(spark))
+    erased = stored.raw.read().where("loaded_month = '2023-01'").withColumn("contact_email", F.lit(None).cast("string"))
+    erased.write.parquet(f"{tmp_path}/orders_raw_pending")   # as a run leaves it that stopped before replacing the month
+    erasure.erase_buyers(spark.createDataFrame([], "contact_email string"), stored)
+    rows = stored.raw.read()
+    assert rows.count() == 7 and rows.where("loaded_month = '2023-01' AND contact_email IS NOT NULL").isEmpty()
+
+
+def test_withdrawn_files_leave_tables_as_if_they_never_came(spark, sf_small, tmp_path):
+    raw = orders_raw(spark, sf_small)
+    faulty = raw.where("date_format(loaded_at, 'yyyy-MM') = '2023-03' OR source_file LIKE '%part-01%'").select("source_file").distinct()
+    once, never = erasure.StoredOrders(spark, f"{tmp_path}/once"), erasure.StoredOrders(spark, f"{tmp_path}/never")
+    once.load(raw)
+    erasure.withdraw_files(faulty, once)
+    never.load(raw.join(faulty, "source_file", "left_anti").select(*raw.columns))
+    assert sorted(map(str, once.clean.read().collect())) == sorted(map(str, never.clean.read().collect()))
+    assert sorted(map(str, once.raw.read().collect())) == sorted(map(str, never.raw.read().collect()))
+    for name in os.listdir(f"{tmp_path}/once/kpi"):
+        lines = [spark.read.text(f"{tmp_path}/{run}/kpi/{name}").collect() for run in ("once", "never")]
+        assert lines[0] == lines[1]
