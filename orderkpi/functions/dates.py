@@ -13,14 +13,15 @@ def parse_iso_date(c: Column | str, what: str = "date") -> Column:
     """Parse ISO ``yyyy-MM-dd`` text. Null stays null; malformed text fails the job.
 
     The failure does not depend on the session's ANSI setting: an unparseable
-    non-null value raises an error explicitly. Text is ISO if the date's own
-    text is the same, which costs less than matching a pattern on every row.
+    non-null value raises an error explicitly. A cast also takes days of one
+    digit and text after a ``T``, so the places of dashes and digits are checked;
+    that costs less than matching a pattern on every row.
     """
     text = missing_to_null(F.col(c) if isinstance(c, str) else c)
-    day = text.try_cast("date")
-    parsed = F.when((day.cast("string") == text) & (F.length(text) == 10), day)
-    return F.when(text.isNotNull() & parsed.isNull(),
-                  F.raise_error(F.concat(F.lit(f"malformed {what}: "), text)).cast("date")).otherwise(parsed)
+    sign = lambda place: F.substring(text, place, 1)
+    iso = (F.length(text) == 10) & (sign(5) == "-") & (sign(8) == "-") & sign(10).between("0", "9")
+    malformed = F.raise_error(F.concat(F.lit(f"malformed {what}: "), text)).cast("date")
+    return F.coalesce(F.when(iso, text.try_cast("date")), F.when(text.isNotNull(), malformed))
 
 
 def year_month(d: Column | str) -> Column:

@@ -51,10 +51,13 @@ def parse_decimal(c: Column | str) -> Column:
     Anything else (``abc``, ``1d``, ``12 units``, ``inf``, ``NaN``,
     ``$19.99``, ``5%``, a missing-value token) is missing. A plain cast would
     accept ``NaN``, ``Infinity`` and a trailing ``d``, so one anchored
-    pattern both checks the text and extracts the number.
+    pattern both checks the text and extracts the number. Text of digits and
+    dots alone, which is nearly all of it, needs no pattern.
     """
-    number = F.regexp_extract(_col(c), TRIMMED_DECIMAL_PATTERN, 1)
-    return F.when(number != F.lit(""), number.try_cast("double"))
+    text = _col(c)
+    number = F.regexp_extract(text, TRIMMED_DECIMAL_PATTERN, 1)
+    return (F.when(F.translate(text, "0123456789.", "") == "", text.try_cast("double"))
+            .otherwise(F.when(number != F.lit(""), number.try_cast("double"))))
 
 
 def normalize_status(c: Column | str) -> Column:
