@@ -23,7 +23,6 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,6 +31,7 @@ from tokenizers import Tokenizer
 
 from orderkpi.llm.texts import byte_values
 from orderkpi.session import checkpoint_dir
+from orderkpi.sources.stores import store_and_path
 
 #: Ids from which a block is full.
 BLOCK = 1 << 16
@@ -135,7 +135,7 @@ def write_token_files(documents: DataFrame, folder: str, definition: str, end_id
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, stream, block, start = _encoder(shared.value), None, 0, 0
         part = TaskContext.get().partitionId()
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = store_and_path(folder)
         name = f"tokens-{part:06d}-{uuid.uuid4()}.bin"
         for doc_ids, texts in _portions(batches):
             if stream is None:
@@ -178,7 +178,7 @@ def read_token_files(spark: SparkSession, folder: str, bits: int) -> DataFrame:
               .repartition(tasks, "file", "block").sortWithinPartitions("file", "block", "first"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = store_and_path(folder)
         for batch in batches:
             keys = list(zip(batch.column("file").to_pylist(), batch.column("block").to_pylist()))
             first, sizes = batch.column("first").to_numpy(), batch.column("n_tokens").to_numpy()

@@ -36,8 +36,8 @@ PAGE_RULES = (
     Rule("block", "net", "/fr/"),
 )
 #: Address of a canonical link or of a refresh in the head of a page.
-CANONICAL = r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
-REFRESH = r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*\burl\s*=\s*([^"'\s>]+)"""
+CANONICAL = r"""(?is)<link\b(?=[^<>]*\brel\s*=\s*["']?canonical\b)[^<>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
+REFRESH = r"""(?is)<meta\b(?=[^<>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^<>]*\burl\s*=\s*["']?([^"'\s>]+)"""
 
 
 def host_of(url: Column) -> Column:
@@ -67,7 +67,8 @@ def judge(pages: DataFrame, rules: Sequence[Rule], redirects: DataFrame | None =
                            *[F.regexp_extract("html", pattern, 1).alias(name)
                              for name, pattern in (("canonical", CANONICAL), ("refresh", REFRESH))])
               .select("page_id", "host", "path", "fit.rule", "fit.verdict", "address", "canonical", "refresh").checkpoint())
-    links = judged.select(F.col("address").alias("a"), F.explode(F.array("canonical", "refresh")).alias("b"))
+    targets = F.array(*[_resolved(F.col(name), F.col("address")) for name in ("canonical", "refresh")])
+    links = judged.select(F.col("address").alias("a"), F.explode(targets).alias("b"))
     if redirects is not None:
         links = links.unionAll(redirects.select(_address("from_url"), "to_url"))
     links = links.select("a", _address("b").alias("b")).where("a <> '' AND b <> ''")
@@ -97,6 +98,20 @@ def _address(url: str) -> Column:
     return F.when(host_of(url) != "", F.regexp_replace(url, r"(?s)#.*$", "")).otherwise("")
 
 
+def _resolved(link: Column, page: Column) -> Column:
+    """The full address that a link on a page leads to; empty for links to the
+    page itself or to something that isn't a page."""
+    site, folder = F.regexp_extract(page, r"(?s)^.*?://[^/?#]*", 0), F.regexp_extract(path_of(page), r"(?s)^.*/", 0)
+    steps = F.split(F.concat(F.when(folder == "", "/").otherwise(folder), link), "/")
+    path = F.aggregate(steps, F.array().cast("array<string>"), lambda done, step: (
+        F.when(step == "..", F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(1)))).when(step == ".", done)
+        .otherwise(F.concat(done, F.array(step)))))
+    return (F.when(link.contains("://"), link).when((site == "") | link.rlike(r"^($|#|[a-zA-Z][a-zA-Z0-9+.-]*:)"), "")
+            .when(link.startswith("//"), F.concat(F.regexp_extract(site, r"^(.*?:)//", 1), link))
+            .when(link.startswith("/"), F.concat(site, link)).when(link.startswith("?"), F.concat(site, path_of(page), link))
+            .otherwise(F.concat(site, F.array_join(path, "/"))))
+
+
 def _usual_form(address: str) -> Column:
     """The form that sites redirect to: no scheme, port or tracking parameters
     and no ``/`` or ``.html`` at the end of the path."""

@@ -9,7 +9,7 @@ import time
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from orderkpi.llm import language_id, licence_scan, mixing, simhash
+from orderkpi.llm import language_id, licence_scan, mixing, simhash, url_aliases
 
 
 def test_each_component_keeps_exactly_one_row(spark):
@@ -66,3 +66,15 @@ def test_any_number_of_languages_is_told_apart(spark):
     docs = spark.createDataFrame([(i, line, f"l{i}") for i, line in enumerate(lines)], "doc_id long, text string, lang string")
     pages = docs.select(F.col("doc_id").alias("page_id"), F.lit(None).cast("string").alias("url"), F.col("text").alias("html"))
     assert {r.page_id: r.lang for r in language_id.identify(pages, docs).collect()} == {i: f"l{i}" for i in range(90)}
+
+
+def test_links_are_followed_from_their_page(spark):
+    base = "http://a.net/shop/en/page?x=1"
+    links = {"/fr/1": "http://a.net/fr/1", "../fr/1": "http://a.net/shop/fr/1", "./b": "http://a.net/shop/en/b", "//b.net/fr/": "http://b.net/fr/",
+             "../../../../c": "http://a.net/c", "?y=2": "http://a.net/shop/en/page?y=2", "#top": "", "": "", "mailto:x@y": "", "https://c.org/z": "https://c.org/z"}
+    table = spark.createDataFrame([(link, base) for link in links] + [("/fr/1", "")], "link string, page string")
+    found = table.select("link", "page", url_aliases._resolved(F.col("link"), F.col("page")).alias("to")).collect()
+    assert {r.link: r.to for r in found if r.page} == links and [r.to for r in found if not r.page] == [""]
+    pages = spark.createDataFrame([(1, "http://www.a.net/1", "<meta http-equiv=refresh content='0; url=\"/fr/1\"'>"),
+                                   (2, "http://www.a.net/2", "<link rel=canonical href='/ok'>")], "page_id long, url string, html string")
+    assert {r.page_id: r.verdict for r in url_aliases.judge(pages, url_aliases.PAGE_RULES).collect()} == {1: "block", 2: "allow"}
