@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from orderkpi.llm import byte_bpe, exact_dedup, mixing, quality_trees, simhash
 from orderkpi.session import checkpoint_dir
+from orderkpi.sources.stores import store_and_path
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,10 +56,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The token ids of all documents of a data folder that pass the stages."""
+    """The token ids of all documents of a data folder that pass the stages.
+    What a stage wrote is removed once the next one has finished."""
     folder = f"{checkpoint_dir(spark)}/corpus-{uuid.uuid4()}"
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for number, (_, stage) in enumerate(STAGES):
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{number}")
         docs = spark.read.parquet(f"{folder}/{number}")
+        if number:
+            store, path = store_and_path(f"{folder}/{number - 1}")
+            store.delete_dir(path)
     return docs
