@@ -25,7 +25,7 @@ class Ledger:
     """The recorded batches of the table at ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.path = spark, os.path.join(root, "_ledger")
+        self.spark, self.path = spark, os.path.join(root, "_recorded")
 
     def rows(self) -> DataFrame:
         """``batch``, its ``files`` and the ``buckets`` that it rewrote."""
@@ -49,7 +49,7 @@ class AppendedTable:
     """A table to which every batch of files adds its rows."""
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
-        self.spark, self.data, self.schema = spark, os.path.join(root, "batches"), schema
+        self.spark, self.data, self.schema = spark, os.path.join(root, "appended"), schema
         self.ledger = Ledger(spark, root)
 
     def add(self, rows: DataFrame) -> None:

@@ -68,7 +68,7 @@ def test_incremental_load_survives_stops(spark, sf_small):
     batches = by_files(raw, 90)
     incremental.load_lines(batches[0], root)
     # a batch that was written but not recorded is no part of the table, and is written again
-    raw.limit(5).write.parquet(os.path.join(root, "batches", "batch=1"))
+    raw.limit(5).write.parquet(os.path.join(root, "appended", "batch=1"))
     assert incremental.raw_lines(spark, root).read().count() == batches[0].select("source_file", "line_no").distinct().count()
     for batch in batches:
         incremental.load_lines(batch, root)
