@@ -1,4 +1,4 @@
-"""How much of the orders the cleaning sends over the network."""
+"""How many rows cleaning and writing send over the network."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from orderkpi.operators.cleaning import missing_to_null
 from orderkpi.operators.dedupe import split_repeated
+from orderkpi.sources.sinks import write_partitioned
 
 
 def test_only_rows_of_repeated_orders_need_comparing(spark):
@@ -15,3 +16,10 @@ def test_only_rows_of_repeated_orders_need_comparing(spark):
     left = [tuple(r) for r in others.collect()]
     assert {("O7", "1"), ("O7", "2"), ("O7", "3"), ("NA", "1"), (None, "1"), ("X", None)} <= set(left)
     assert len(left) < 20 and alone.count() + len(left) == 2005
+
+
+def test_months_are_written_without_gathering_their_rows(spark, tmp_path):
+    rows = spark.range(0, 100, 1, 2).withColumn("month", F.concat(F.lit("m"), F.col("id") % 3))
+    write_partitioned(rows, str(tmp_path / "months"), "month")
+    assert [len(list((tmp_path / "months" / f"month=m{n}").glob("*.parquet"))) for n in range(3)] == [2, 2, 2]
+    assert spark.read.parquet(str(tmp_path / "months")).count() == 100
