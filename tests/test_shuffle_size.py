@@ -1,11 +1,11 @@
-"""How many rows cleaning and writing send over the network."""
+"""How many rows cleaning, erasing and writing send over the network."""
 
 from __future__ import annotations
 
 from pyspark.sql import functions as F
 
 from orderkpi.operators.cleaning import missing_to_null
-from orderkpi.operators.dedupe import split_repeated
+from orderkpi.operators.dedupe import split_by_keys, split_repeated
 from orderkpi.sources.sinks import write_partitioned
 
 
@@ -23,3 +23,10 @@ def test_months_are_written_without_gathering_their_rows(spark, tmp_path):
     write_partitioned(rows, str(tmp_path / "months"), "month")
     assert [len(list((tmp_path / "months" / f"month=m{n}").glob("*.parquet"))) for n in range(3)] == [2, 2, 2]
     assert spark.read.parquet(str(tmp_path / "months")).count() == 100
+
+
+def test_only_rows_with_given_keys_need_joining(spark):
+    rows = spark.range(2000).select(F.concat(F.lit("b"), "id").alias("buyer")).unionByName(spark.createDataFrame([(None,)], "buyer string"))
+    found, others = split_by_keys(rows, F.col("buyer"), spark.createDataFrame([("b7",), ("b9",), ("x",)], "asked string"))
+    left = [r.buyer for r in found.collect()]
+    assert {"b7", "b9"} <= set(left) and len(left) < 20 and others.count() + len(left) == 2001
