@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderkpi.operators.cleaning import INPUT_ORDER, complete_orders, derive_order_columns, typed_orders
+from orderkpi.operators.dedupe import split_repeated
 from orderkpi.plans.inputs import orders_raw
 from orderkpi.sources.batches import AppendedTable, BucketedTable
 from orderkpi.sources.schemas import ORDERS_RAW_SCHEMA
@@ -53,24 +54,30 @@ STATE_SCHEMA = (f"order_id string, copies long, ord {ORDER_KEY}, latest struct<s
                 "discount: double, revenue: double, actual_delivery_days: long, delivery_variance: long, is_late: int>")
 
 
-def current_orders(spark: SparkSession, root: str) -> BucketedTable:
+def merge_copies(state: DataFrame) -> DataFrame:
+    """One row per order id: copies add up, and the complete copy latest in
+    input order wins. Only rows of ids with several rows are shuffled."""
+    alone, others = split_repeated(state, F.col("order_id"), F.lit(True))
+    return alone.unionByName(others.groupBy("order_id").agg(
+        F.sum("copies").alias("copies"), F.max("ord").alias("ord"), F.max_by("latest", "ord").alias("latest")))
+
+
+def current_orders(spark: SparkSession, root: str) -> AppendedTable:
     """The state that ``upsert`` keeps at ``root``: per order id its number of
     copies and, if it has any, the latest complete one."""
-    return BucketedTable(spark, root, STATE_SCHEMA, "order_id")
+    def merge(rows: DataFrame) -> DataFrame:
+        return merge_copies(rows.select("order_id", "copies", "ord", "latest"))
 
+    return AppendedTable(spark, root, STATE_SCHEMA, merge)
 
-def upsert(raw: DataFrame, root: str) -> None:
-    """Merge the copies in new files: copies add up, and the complete copy
-    latest in input order wins."""
-    def merge(state: DataFrame, rows: DataFrame) -> DataFrame:
-        complete = F.col("quantity").isNotNull() & F.col("unit_price").isNotNull()
-        copies = rows.select("order_id", F.lit(1).cast("long").alias("copies"), F.when(complete, F.struct(*INPUT_ORDER)).alias("ord"),
-                             F.when(complete, F.struct(*LATEST)).alias("latest"))
-        return state.unionByName(copies).groupBy("order_id").agg(
-            F.sum("copies").alias("copies"), F.max("ord").alias("ord"), F.max_by("latest", "ord").alias("latest"))
 
+def upsert(raw: DataFrame, root: str) -> None:
+    """Merge the copies in new files into the current orders."""
+    complete = F.col("quantity").isNotNull() & F.col("unit_price").isNotNull()
     typed = derive_order_columns(typed_orders(raw)).where("order_id IS NOT NULL")
-    current_orders(raw.sparkSession, root).update(typed, merge)
+    current_orders(raw.sparkSession, root).add(typed.select(
+        "source_file", "order_id", F.lit(1).cast("long").alias("copies"), F.when(complete, F.struct(*INPUT_ORDER)).alias("ord"),
+        F.when(complete, F.struct(*LATEST)).alias("latest")))
 
 
 def upserted(spark: SparkSession, root: str) -> DataFrame:

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from orderkpi.sources.sinks import write_partitioned
+
 LEDGER_SCHEMA = "batch int, files array<string>, buckets array<int>"
 #: Buckets that a table's keys are hashed to, unless it is given another number.
 BUCKETS = 32
@@ -39,17 +41,24 @@ class Ledger:
     def unseen(self, rows: DataFrame, file: str = "source_file") -> DataFrame:
         """The rows whose ``file`` is in no recorded batch."""
         seen = self.rows().select(F.explode("files").alias(file))
-        return rows.join(seen, file, "left_anti").select(*rows.columns)
+        return rows.join(F.broadcast(seen), file, "left_anti").select(*rows.columns)
 
     def record(self, batch: int, files: list[str], buckets: list[int]) -> None:
         self.spark.createDataFrame([(batch, files, buckets)], LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
 
 
 class AppendedTable:
-    """A table to which every batch of files adds its rows."""
+    """A table to which every batch of files adds its rows.
+
+    ``merge`` makes one state of rows that belong together, such as copies of an
+    order, whenever the table is read. So a batch costs as much as its own rows
+    do, however large the table is.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
-        self.spark, self.data, self.schema = spark, os.path.join(root, "appended"), schema
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType | str,
+                 merge: Callable[[DataFrame], DataFrame] = lambda rows: rows):
+        self.spark, self.data, self.merge = spark, os.path.join(root, "appended"), merge
+        self.schema = T.DataType.fromDDL(schema) if isinstance(schema, str) else schema
         self.ledger = Ledger(spark, root)
 
     def add(self, rows: DataFrame) -> None:
@@ -66,7 +75,7 @@ class AppendedTable:
         if not batches:
             return self.spark.createDataFrame([], self.schema)
         schema = T.StructType([*self.schema.fields, T.StructField("batch", T.IntegerType())])
-        return self.spark.read.schema(schema).parquet(self.data).where(F.col("batch") < batches).drop("batch")
+        return self.merge(self.spark.read.schema(schema).parquet(self.data).where(F.col("batch") < batches).drop("batch"))
 
 
 class BucketedTable:
@@ -115,7 +124,6 @@ class BucketedTable:
         places = self._places()
         following = F.create_map(*[F.lit(n) for b in buckets for n in (b, 1 - places.get(b, 0))])
         merged = merge(self.read(buckets), new).select(*self.schema.names, self.bucket.alias("bucket"))
-        (merged.withColumn("place", following[F.col("bucket")]).hint("rebalance", F.col("bucket"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("place", "bucket").parquet(self.data))
+        write_partitioned(merged.withColumn("place", following[F.col("bucket")]), self.data, "place", "bucket")
         self.ledger.record(self.ledger.rows().count(), files, buckets)
         return True
