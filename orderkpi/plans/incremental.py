@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from orderkpi.operators.cleaning import INPUT_ORDER, complete_orders, derive_order_columns, typed_orders
 from orderkpi.operators.dedupe import split_repeated
 from orderkpi.plans.inputs import orders_raw
-from orderkpi.sources.batches import AppendedTable, BucketedTable
+from orderkpi.sources.batches import AppendedTable
 from orderkpi.sources.schemas import ORDERS_RAW_SCHEMA
 from orderkpi.sources.sinks import output_root
 
@@ -96,10 +96,10 @@ HISTORY_SCHEMA = (
     f"actual_delivery_days long, valid_from timestamp_ntz, valid_to timestamp_ntz, is_current int, ord {ORDER_KEY}")
 
 
-def order_history(spark: SparkSession, root: str) -> BucketedTable:
-    """The stored versions at ``root``, with the input order of the row that
-    opened each (``ord``)."""
-    return BucketedTable(spark, root, HISTORY_SCHEMA, "order_id")
+def order_history(spark: SparkSession, root: str) -> AppendedTable:
+    """The versions at ``root``, with the input order of the row that opened
+    each (``ord``)."""
+    return AppendedTable(spark, root, HISTORY_SCHEMA, number_versions)
 
 
 def number_versions(rows: DataFrame) -> DataFrame:
@@ -107,25 +107,24 @@ def number_versions(rows: DataFrame) -> DataFrame:
 
     A row opens a version if it is its order's first or differs from the row
     before. Rows that opened stored versions are such rows too, so new rows
-    continue them: the last version is closed only where a new one opens."""
+    continue them: the last version is closed only where a new one opens. An
+    order's only row needs no comparison."""
+    alone, others = split_repeated(rows.select("order_id", *VERSIONED, "ord"), F.col("order_id"), F.lit(True))
     order = Window.partitionBy("order_id").orderBy("ord")
     values = F.struct(*VERSIONED)
-    opened = rows.withColumn("before", F.lag(values).over(order)).where(~F.col("before").eqNullSafe(values))
-    following = F.lead("ord.loaded_at").over(order)
-    return opened.select(
-        "order_id", F.row_number().over(order).alias("version"), *VERSIONED, F.col("ord.loaded_at").alias("valid_from"),
-        following.alias("valid_to"), F.when(F.lead("ord").over(order).isNull(), 1).otherwise(0).alias("is_current"), "ord")
+    opened = others.withColumn("before", F.lag(values).over(order)).where(~F.col("before").eqNullSafe(values))
+    version = lambda rows, number, following, current: rows.select(
+        "order_id", number.cast("int").alias("version"), *VERSIONED, F.col("ord.loaded_at").alias("valid_from"),
+        following.cast("timestamp_ntz").alias("valid_to"), current.alias("is_current"), "ord")
+    last = F.when(F.lead("ord").over(order).isNull(), 1).otherwise(0)
+    return version(alone, F.lit(1), F.lit(None), F.lit(1)).unionByName(
+        version(opened, F.row_number().over(order), F.lead("ord.loaded_at").over(order), last))
 
 
 def extend_history(raw: DataFrame, root: str) -> None:
     """Add the versions that new files open. Files come in input order."""
-    columns = ["order_id", *VERSIONED, "ord"]
-
-    def merge(versions: DataFrame, rows: DataFrame) -> DataFrame:
-        return number_versions(versions.select(*columns).unionByName(rows.select(*columns)))
-
     complete = derive_order_columns(complete_orders(raw)).where("order_id IS NOT NULL")
-    order_history(raw.sparkSession, root).update(complete.withColumn("ord", F.struct(*INPUT_ORDER)), merge)
+    order_history(raw.sparkSession, root).add(complete.select("source_file", "order_id", *VERSIONED, F.struct(*INPUT_ORDER).alias("ord")))
 
 
 # ------------------------------------------------------------------ runners

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderkpi.operators.cleaning import clean_inventory, clean_orders
-from orderkpi.plans import jobs
+from orderkpi.plans import incremental, jobs
 from orderkpi.plans.inputs import inventory_raw, orders_raw
 from orderkpi.plans.reports import monthly_revenue_report
 from orderkpi.sources.csv import CSV_WRITE_OPTIONS, MissingColumnError, read_csv_declared, read_inventory_csv, read_orders_csv
@@ -60,3 +60,17 @@ def test_cleaned_tables_survive_the_csv_export(spark, sf_small, tmp_path):
     assert sorted(map(str, back.collect())) == sorted(map(str, orders.collect()))
     stock = read_csv_declared(spark, str(tmp_path / "inventory_cleaned"), inventory.schema, ("",))
     assert sorted(map(str, stock.collect())) == sorted(map(str, inventory.collect()))
+
+
+@pytest.mark.parametrize("add, table, column", [(incremental.upsert, incremental.current_orders, "copies"),
+                                                (incremental.extend_history, incremental.order_history, "version")])
+def test_a_batch_leaves_what_earlier_ones_stored(spark, tmp_path, add, table, column):
+    first = [order(1, order_id="A"), order(2, order_id="B")]
+    later = [order(1, order_id="A", quantity="3", source_file="b.csv", loaded_at=datetime.datetime(2024, 1, 7))]
+    add(spark.createDataFrame(first, ORDERS_RAW_SCHEMA), str(tmp_path))
+    stored = set(tmp_path.rglob("part-*.parquet"))
+    add(spark.createDataFrame(later, ORDERS_RAW_SCHEMA), str(tmp_path))
+    new = set(tmp_path.rglob("part-*.parquet")) - stored
+    assert sum(spark.read.parquet(str(file)).where("order_id IS NOT NULL").count() for file in new if "_recorded" not in str(file)) == 1
+    found = table(spark, str(tmp_path)).read().groupBy("order_id").agg(F.max(column)).collect()
+    assert {tuple(row) for row in found} == {("A", 2), ("B", 1)}
