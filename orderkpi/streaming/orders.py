@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from orderkpi.functions.rounding import half_up, sum_cents
 from orderkpi.functions.text import normalize_status
 from orderkpi.operators.cleaning import INPUT_ORDER, derive_order_columns, typed_orders
-from orderkpi.operators.dedupe import keep_first
+from orderkpi.operators.dedupe import keep_first, split_repeated
 from orderkpi.sources.batches import BucketedTable
 from orderkpi.sources.schemas import ORDERS_RAW_SCHEMA
 from orderkpi.sources.sinks import write_partitioned
@@ -28,10 +28,11 @@ ALERT_DAYS = 7
 FILES_PER_TRIGGER = 20
 
 
-def read_order_files(spark: SparkSession, landing_dir: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
-    """Landed order files (Parquet, raw schema) as a stream, oldest first."""
-    return (spark.readStream.schema(ORDERS_RAW_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(landing_dir))
+def read_order_files(spark: SparkSession, landing_dir: str, files_per_trigger: int | None = FILES_PER_TRIGGER) -> DataFrame:
+    """Landed order files (Parquet, raw schema) as a stream, oldest first; with
+    None, a micro-batch takes all that have landed."""
+    files = spark.readStream.schema(ORDERS_RAW_SCHEMA)
+    return (files if files_per_trigger is None else files.option("maxFilesPerTrigger", files_per_trigger)).parquet(landing_dir)
 
 
 def clean_candidates(raw: DataFrame) -> DataFrame:
@@ -56,6 +57,13 @@ def alert_candidates(raw: DataFrame, min_days: int = ALERT_DAYS) -> DataFrame:
             .select(*dict.fromkeys(list(ALERT_COLUMNS) + list(INPUT_ORDER))))
 
 
+def first_copies(copies: DataFrame, *order: str) -> DataFrame:
+    """The first copy of each order id; only rows of ids with several copies
+    are shuffled. For rows that are stored or cached, which are read three times."""
+    alone, others = split_repeated(copies, F.col("order_id"), F.lit(True))
+    return alone.unionByName(keep_first(others, "order_id", order))
+
+
 def publish_first_copies(candidates: DataFrame, out_dir: str) -> DataFrame:
     """Run a stream of candidate copies and return its table: the first copy
     (input order) of each order id.
@@ -75,7 +83,7 @@ def publish_first_copies(candidates: DataFrame, out_dir: str) -> DataFrame:
     q = (candidates.writeStream.foreachBatch(write).option("checkpointLocation", os.path.join(out_dir, "_checkpoints", "first"))
          .trigger(availableNow=True).start())
     q.awaitTermination()
-    return keep_first(candidates.sparkSession.read.parquet(first_dir).drop("batch_id"), "order_id", INPUT_ORDER)
+    return first_copies(candidates.sparkSession.read.parquet(first_dir).drop("batch_id"), *INPUT_ORDER)
 
 
 def run_clean_orders(spark: SparkSession, landing_dir: str, out_dir: str,
@@ -89,7 +97,9 @@ def each_batch(rows: DataFrame, out_dir: str, name: str, publish: Callable[[Data
     """Process what has landed; ``publish`` gets the rows of each micro-batch,
     with its name in the column ``micro_batch``, and that name."""
     def process(batch: DataFrame, batch_id: int) -> None:
-        publish(batch.withColumn("micro_batch", F.lit(str(batch_id))), str(batch_id))
+        cached = batch.withColumn("micro_batch", F.lit(str(batch_id))).persist()
+        publish(cached, str(batch_id))
+        cached.unpersist()
 
     (rows.writeStream.foreachBatch(process).option("checkpointLocation", os.path.join(out_dir, "_checkpoints", name))
      .trigger(availableNow=True).start().awaitTermination())
@@ -110,7 +120,7 @@ def run_monthly_revenue(spark: SparkSession, landing_dir: str, out_dir: str,
     totals are right after each batch, also when an earlier copy of an order
     arrives late and takes the place of the one that was counted."""
     def merge(firsts: DataFrame, copies: DataFrame) -> DataFrame:
-        return keep_first(firsts.unionByName(copies.select(*firsts.columns)), "order_id", ["ord"])
+        return first_copies(firsts.unionByName(copies.select(*firsts.columns)), "ord")
 
     def publish(copies: DataFrame, batch: str) -> None:
         orders = BucketedTable(copies.sparkSession, os.path.join(out_dir, "first_copies"), FIRST_COPY_SCHEMA, "order_id")
@@ -172,10 +182,14 @@ def status_window_stream(raw: DataFrame, watermark: str = "1 day") -> DataFrame:
             .select(start.alias("window_start"), "status", "rows"))
 
 
-def run_status_windows(spark: SparkSession, landing_dir: str, out_dir: str) -> DataFrame:
+def run_status_windows(spark: SparkSession, landing_dir: str, out_dir: str,
+                       files_per_trigger: int | None = FILES_PER_TRIGGER) -> DataFrame:
     """Each micro-batch writes the updated counts of the windows it touched
-    into its own folder; the latest update of each window is its count."""
-    raw = read_order_files(spark, landing_dir)
+    into its own folder; the latest update of each window is its count.
+
+    A window is closed once a micro-batch has later days, so files have to come
+    in load order, except those that one micro-batch takes."""
+    raw = read_order_files(spark, landing_dir, files_per_trigger)
     updates = os.path.join(out_dir, "status_window_updates")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
