@@ -20,6 +20,7 @@ from orderkpi.operators.cleaning import (
     typed_orders,
     with_clean_tables_sql,
 )
+from orderkpi.operators.dedupe import split_repeated
 from orderkpi.plans.inputs import cleaned_orders, inventory_raw, orders_raw, products
 from orderkpi.sources.schemas import ORDER_COLUMNS, TABLE_SCHEMAS, validate_schema as check_schema
 from orderkpi.sources.tables import try_read_table
@@ -88,9 +89,11 @@ def ingest_summary_per_file(raw: DataFrame) -> DataFrame:
 
 
 def repeated_lines_per_file(raw: DataFrame) -> DataFrame:
-    """Rows beyond the first of each set of identical rows, per file."""
-    per_row = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("n"))
-    return (per_row.groupBy("source_file")
+    """Rows beyond the first of each set of identical rows, per file. Rows that
+    no other equals are counted where they are read; the others are compared."""
+    alone, others = split_repeated(raw, F.struct(*raw.columns), F.lit(True))
+    per_row = others.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("n")).select("source_file", "n")
+    return (per_row.unionByName(alone.select("source_file", F.lit(1).cast("long").alias("n"))).groupBy("source_file")
             .agg(F.sum(F.col("n") - 1).alias("repeated_rows"), F.count(F.lit(1)).alias("distinct_rows"))
             .filter(F.col("repeated_rows") > 0))
 

@@ -6,9 +6,33 @@ from pyspark.sql import functions as F
 
 from orderkpi.operators.cleaning import missing_to_null
 from orderkpi.operators.dedupe import split_by_keys, split_repeated
+from orderkpi.plans import jobs, quality
+from orderkpi.sources.schemas import ORDERS_RAW_SCHEMA
 from orderkpi.sources.sinks import write_partitioned
 
 
+def shuffled_bytes(spark, df) -> int:
+    """Bytes that the plan of ``df`` writes to shuffles when it runs."""
+    def written(node) -> int:
+        metric = node.metrics().get("shuffleBytesWritten")
+        own = metric.get().value() if metric.isDefined() and node.nodeName() == "Exchange" else 0
+        return own + sum(written(node.children().apply(i)) for i in range(node.children().size()))
+
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        df.collect()
+        return written(df._jdf.queryExecution().executedPlan())
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def single_orders(spark, count: int = 20000):
+    """Complete order lines, each of its own order, made up for the test."""
+    made = {"order_id": F.concat(F.lit("O"), "id"), "quantity": F.lit("1"), "unit_price": F.lit("2"), "line_no": F.col("id"),
+            "category": F.sha2(F.col("id").cast("string"), 512), "source_file": F.sha2((F.col("id") % 7).cast("string"), 256)}
+    return spark.range(0, count, 1, 4).select(*[made.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in ORDERS_RAW_SCHEMA])
+
+
 def test_only_rows_of_repeated_orders_need_comparing(spark):
     ids = spark.range(2000).select(F.concat(F.lit("O"), "id").alias("order_id"), F.lit("1").alias("quantity"))
     more = spark.createDataFrame([("O7", "2"), ("O7", "3"), ("NA", "1"), (None, "1"), ("X", None)], "order_id string, quantity string")
@@ -30,3 +54,10 @@ def test_only_rows_with_given_keys_need_joining(spark):
     found, others = split_by_keys(rows, F.col("buyer"), spark.createDataFrame([("b7",), ("b9",), ("x",)], "asked string"))
     left = [r.buyer for r in found.collect()]
     assert {"b7", "b9"} <= set(left) and len(left) < 20 and others.count() + len(left) == 2001
+
+
+def test_lines_that_no_other_equals_are_not_sent(spark):
+    lines = single_orders(spark)
+    found = quality.repeated_lines_per_file(lines.unionByName(lines.where("line_no = 7")))
+    assert shuffled_bytes(spark, found) < 20000 * 40
+    assert [(r.repeated_rows, r.distinct_rows) for r in found.collect()] == [(1, 2858)]
