@@ -101,14 +101,15 @@ def repeated_lines_per_file(raw: DataFrame) -> DataFrame:
 def conflicting_copies(raw: DataFrame) -> DataFrame:
     """Orders whose copies disagree, with the columns that differ.
 
-    Copies are first reduced to their distinct versions per order id (one
-    aggregation; identical copies are combined per task before the
-    shuffle). Over the versions, a column differs when it holds two non-null
+    An order with one row has nothing to disagree with, so only rows of
+    repeated ids are shuffled. They are first reduced to their distinct
+    versions per order id (one aggregation; identical copies are combined per
+    task before the shuffle). Over the versions, a column differs when it holds two non-null
     values (min != max) or both a null and a non-null value; no list of
     values is collected.
     """
-    versions = (raw.select(*ORDER_COLUMNS).filter(F.col("order_id").isNotNull())
-                .groupBy(*ORDER_COLUMNS).agg(F.count(F.lit(1)).alias("_n")))
+    _, copies = split_repeated(raw.select(*ORDER_COLUMNS).filter(F.col("order_id").isNotNull()), F.col("order_id"), F.lit(True))
+    versions = (copies.groupBy(*ORDER_COLUMNS).agg(F.count(F.lit(1)).alias("_n")))
     v = F.count(F.lit(1))
     differs = {c: (F.min(c) != F.max(c)) | ((F.count(c) > 0) & (F.count(c) < v)) for c in ORDER_COLUMNS}
     agg = versions.groupBy("order_id").agg(

@@ -61,3 +61,11 @@ def test_lines_that_no_other_equals_are_not_sent(spark):
     found = quality.repeated_lines_per_file(lines.unionByName(lines.where("line_no = 7")))
     assert shuffled_bytes(spark, found) < 20000 * 40
     assert [(r.repeated_rows, r.distinct_rows) for r in found.collect()] == [(1, 2858)]
+
+
+def test_orders_with_one_line_are_not_compared(spark):
+    lines = single_orders(spark)
+    other = lines.where("line_no = 7").withColumn("category", F.lit("other"))
+    found = quality.conflicting_copies(lines.unionByName(other))
+    assert shuffled_bytes(spark, found) < 20000 * 40
+    assert [tuple(r) for r in found.collect()] == [("O7", 2, 2, ["category"])]
