@@ -27,6 +27,7 @@ from orderkpi.operators.cleaning import (
     clean_orders,
     current_from_clean,
 )
+from orderkpi.operators.dedupe import split_repeated
 from orderkpi.plans.inputs import cleaned_orders
 from orderkpi.plans.kpi import KPI_TABLES
 from orderkpi.plans.quality import audit_against
@@ -130,13 +131,16 @@ QUARANTINE_COLUMNS = ("order_id", "quantity", "unit_price", "source_file", "line
 def quarantined_rows(raw: DataFrame) -> DataFrame:
     """Every raw order row that cleaning does not keep, unchanged, with a reason.
 
-    Incomplete rows are quarantined as they are. Among complete rows, the
+    Incomplete rows are quarantined as they are. The complete row of an order
+    that has no other is kept, so only the rest are compared. Among these, the
     kept copy of each order id is the first in input order; identical lines
     are grouped and counted first, so an order id's group (ids that mean
     "missing" are one group, as in cleaning) is one row per distinct line, and every copy beyond the kept one is emitted again with
     reason 'duplicate'. Clean rows plus quarantine rows equal the raw rows.
     """
-    paired = raw.select(*QUARANTINE_COLUMNS, parse_decimal("quantity").alias("_q"),
+    present = parse_decimal("quantity").isNotNull() & parse_decimal("unit_price").isNotNull()
+    _, others = split_repeated(raw.select(*QUARANTINE_COLUMNS), missing_to_null("order_id"), present)
+    paired = others.select(*QUARANTINE_COLUMNS, parse_decimal("quantity").alias("_q"),
                         parse_decimal("unit_price").alias("_p"))
     missing_q = F.col("_q").isNull()
     missing_p = F.col("_p").isNull()

@@ -69,3 +69,10 @@ def test_orders_with_one_line_are_not_compared(spark):
     found = quality.conflicting_copies(lines.unionByName(other))
     assert shuffled_bytes(spark, found) < 20000 * 40
     assert [tuple(r) for r in found.collect()] == [("O7", 2, 2, ["category"])]
+
+
+def test_orders_with_one_line_are_not_searched_for_copies_to_quarantine(spark):
+    lines = single_orders(spark).withColumn("order_id", F.concat("order_id", "category"))
+    held = jobs.quarantined_rows(lines.unionByName(lines.where("line_no = 7")))
+    assert shuffled_bytes(spark, held) < 20000 * 80
+    assert [(r.line_no, r.reason) for r in held.collect()] == [(7, "duplicate")]
