@@ -113,10 +113,9 @@ def link_fingerprints(values: DataFrame) -> DataFrame:
 def _within_two_bits(values: DataFrame) -> DataFrame:
     """Edges that connect all fingerprints at one or two differing bits."""
     near = F.array(F.col("bits"), *[F.col("bits").bitwiseXOR(F.lit(_signed(1 << i))) for i in range(64)])
+    around = Window.partitionBy("middle").orderBy("bits")
     return (values.select(F.explode(near).alias("middle"), "bits")
-            .groupBy("middle").agg(F.collect_list("bits").alias("around"))
-            .where(F.size("around") > 1)
-            .select(F.array_min("around").alias("a"), F.explode("around").alias("b")))
+            .select(F.first("bits").over(around).alias("a"), F.col("bits").alias("b")).where("a != b"))
 
 
 def _across_components(labelled: DataFrame) -> DataFrame:

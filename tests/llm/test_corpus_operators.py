@@ -215,3 +215,9 @@ def test_licences_and_languages(spark, odd, empty):
     langs = {r.page_id: r.lang for r in language_id.identify(pages, known).collect()}
     assert langs[1] == "de" and langs[2] == "en" and langs[3] in ("de", "en")
     assert {r.lang for r in language_id.identify(pages, empty).collect()} == {None}
+
+
+def test_close_fingerprints_are_linked_without_gathering_lists(spark):
+    edges = simhash._within_two_bits(spark.createDataFrame([(0,), (3,), (-1,)], "bits long"))
+    assert {tuple(r) for r in edges.collect()} == {(0, 3)}
+    assert "collect_list" not in edges._jdf.queryExecution().toString()
