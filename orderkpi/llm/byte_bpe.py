@@ -235,19 +235,18 @@ def encode_documents(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame
 
 
 def decode_documents(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """Replace the column ``ids`` by ``text``, the bytes that they stand for."""
+    """Replace the column ``ids`` by ``text``, the bytes that they stand for.
+    Only the ids go to Python; the other columns wait beside it."""
     shared = encoded.sparkSession.sparkContext.broadcast(ranks)
-    others = [c for c in encoded.columns if c != "ids"]
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("binary")
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokens = _tokens(shared.value)
-        for whole in batches:
-            for at in range(0, len(whole), DECODED_ROWS):
-                batch = whole.slice(at, DECODED_ROWS)
-                yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in others], _joined_tokens(tokens, batch.column("ids"))],
-                                                 names=[*others, "text"])
+        for ids in batches:
+            for at in range(0, len(ids), DECODED_ROWS):
+                yield _joined_tokens(tokens, ids.slice(at, DECODED_ROWS))
 
-    return encoded.select(*others, "ids").mapInArrow(decode, encoded.select(*others).schema.add("text", "binary"))
+    return encoded.select(*[c for c in encoded.columns if c != "ids"], decode("ids").alias("text"))
 
 
 def _tokens(ranks: dict[bytes, int]) -> pa.Array:

@@ -83,6 +83,13 @@ def test_encoding_equals_a_reference_encoder_and_round_trips(odd, empty):
     assert byte_bpe.round_trip(empty, ranks).count() == 0
 
 
+def test_decoding_sends_only_ids_to_python(odd):
+    ranks = {bytes([value]): value for value in range(256)}
+    encoded = byte_bpe.encode_documents(odd, ranks).withColumn("kept", F.expr("make_interval(doc_id)"))   # no type that Python can take
+    rows = byte_bpe.decode_documents(encoded, ranks).select("doc_id", "text", F.col("kept").cast("string")).collect()
+    assert {(r.doc_id, bytes(r.text).decode()) for r in rows} == {(r.doc_id, r.text or "") for r in odd.collect()}
+
+
 def test_mix_meets_targets_and_repeats_itself(spark, odd, empty):
     texts = documents(spark, [(i, "w " * (1 + i % 9), "abcd"[min(3, i % 11)]) for i in range(900)] + [(9999, None, None)])
     rows = mixing.mix(texts).collect()
